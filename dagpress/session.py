@@ -3,11 +3,13 @@
 * All instants in the archive are UTC, so jobs pin the session time zone to UTC.
 * Iterative jobs cut their lineage with reliable checkpoints.  The checkpoint
   folder must be a shared location (HDFS, object store) named by the cluster in
-  ``spark.checkpoint.dir``; the library never invents a machine-local one.
+  ``spark.checkpoint.dir``; the library never invents a machine-local one on a
+  cluster, only for a ``local[...]`` session where it is unset.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by all executors"
+            )
+        # A single-machine session has one file system, so a fresh private
+        # folder is shared by construction.
+        configured = tempfile.mkdtemp(prefix="dagpress-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
