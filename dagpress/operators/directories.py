@@ -32,7 +32,7 @@ def _repeats_a_name(entries: str = "entries"):
     return F.coalesce(F.size(F.array_distinct(names)) < F.size(F.col(entries)), F.lit(False))
 
 
-def directory_entries(dirs: DataFrame) -> DataFrame:
+def directory_entries(dirs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry of each (valid) directory, names made unique.
 
     Input: deduplicated directories with ``id``, ``entries`` and the message
@@ -45,11 +45,11 @@ def directory_entries(dirs: DataFrame) -> DataFrame:
     spread a very large directory over many tasks.
     """
     repeats = _repeats_a_name()
-    clean = dirs.where(~repeats).select("id", F.inline("entries"))
+    clean = dirs.where(~repeats).select("id", *carry, F.inline("entries"))
 
     exploded = dirs.where(repeats).select(
-        "id", "log_partition", "log_offset", F.posexplode("entries").alias("pos", "e")
-    ).select("id", "log_partition", "log_offset", "pos", "e.*")
+        "id", *carry, "log_partition", "log_offset", F.posexplode("entries").alias("pos", "e")
+    ).select("id", *carry, "log_partition", "log_offset", "pos", "e.*")
     by_name = Window.partitionBy("log_partition", "log_offset", "name")
     same_entry = Window.partitionBy(
         "log_partition", "log_offset", "name", "type", "target", "perms"
@@ -68,6 +68,7 @@ def directory_entries(dirs: DataFrame) -> DataFrame:
             "type",
             "target",
             "perms",
+            *carry,
         )
     )
     return clean.unionByName(repaired)

@@ -24,11 +24,11 @@ from dagpress.functions.ids import (
 from dagpress.functions.labels import encode_label
 
 EDGE_COLUMNS = ["src", "dst", "label", "perms"]
-NO_LABEL = F.lit(None).cast("binary")
-NO_PERMS = F.lit(None).cast("int")
 
 
-def _edges(df: DataFrame, src, dst, label=NO_LABEL, perms=NO_PERMS) -> DataFrame:
+def _edges(df: DataFrame, src, dst, label=None, perms=None) -> DataFrame:
+    label = F.lit(None).cast("binary") if label is None else label
+    perms = F.lit(None).cast("int") if perms is None else perms
     return df.select(
         src.alias("src"), dst.alias("dst"), label.alias("label"), perms.alias("perms")
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())

@@ -103,3 +103,21 @@ def person_table(revisions: DataFrame, releases: DataFrame) -> DataFrame:
         .distinct()
         .select("fullname", F.unhex(F.sha2("fullname", 256)).alias("sha256_fullname"))
     )
+
+
+def pseudonymize_objects(objects: DataFrame, topic: str) -> DataFrame:
+    """Replace the people of revisions or releases by their digest (carried in
+    ``fullname`` so that projections publish the digest); null stays null."""
+    roles = {"revision": ["author", "committer"], "release": ["author"]}.get(topic, [])
+    for role in roles:
+        objects = objects.withColumn(
+            role,
+            F.when(F.col(role).isNull(), F.lit(None)).otherwise(
+                F.struct(
+                    pseudonym(role).alias("fullname"),
+                    F.lit(None).cast("binary").alias("name"),
+                    F.lit(None).cast("binary").alias("email"),
+                )
+            ),
+        )
+    return objects

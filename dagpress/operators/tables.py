@@ -15,40 +15,41 @@ from dagpress.functions.ids import lower_hex, origin_hash
 from dagpress.operators.directories import directory_entries, drop_invalid_directories
 
 
-def origin_table(origins: DataFrame) -> DataFrame:
-    return origins.select(origin_hash("url").alias("id"), "url")
+def origin_table(origins: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return origins.select(origin_hash("url").alias("id"), "url", *carry)
 
 
-def origin_visit_table(visits: DataFrame) -> DataFrame:
-    return visits.select("origin", "visit", "date", "type")
+def origin_visit_table(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return visits.select("origin", "visit", "date", "type", *carry)
 
 
-def origin_visit_status_table(statuses: DataFrame) -> DataFrame:
+def origin_visit_status_table(statuses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return statuses.select(
-        "origin", "visit", "date", "status", lower_hex("snapshot").alias("snapshot"), "type"
+        "origin", "visit", "date", "status", lower_hex("snapshot").alias("snapshot"), "type", *carry
     )
 
 
-def snapshot_table(snapshots: DataFrame) -> DataFrame:
-    return snapshots.select(lower_hex("id").alias("id"))
+def snapshot_table(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return snapshots.select(lower_hex("id").alias("id"), *carry)
 
 
-def snapshot_branch_table(snapshots: DataFrame) -> DataFrame:
+def snapshot_branch_table(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null branch; aliases unresolved (target = hex of the
     target branch name)."""
     return (
-        snapshots.select("id", F.inline("branches"))
+        snapshots.select("id", *carry, F.inline("branches"))
         .where(F.col("target_type").isNotNull())
         .select(
             lower_hex("id").alias("snapshot_id"),
             "name",
             lower_hex("target").alias("target"),
             "target_type",
+            *carry,
         )
     )
 
 
-def release_table(releases: DataFrame) -> DataFrame:
+def release_table(releases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return releases.select(
         lower_hex("id").alias("id"),
         "name",
@@ -58,10 +59,11 @@ def release_table(releases: DataFrame) -> DataFrame:
         F.col("author.fullname").alias("author"),
         *date_columns("date", "date"),
         "raw_manifest",
+        *carry,
     )
 
 
-def revision_table(revisions: DataFrame) -> DataFrame:
+def revision_table(revisions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     c_instant, c_offset, c_raw = date_columns("committer_date", "committer_date")
     return revisions.select(
         lower_hex("id").alias("id"),
@@ -75,38 +77,45 @@ def revision_table(revisions: DataFrame) -> DataFrame:
         lower_hex("directory").alias("directory"),
         "type",
         "raw_manifest",
+        *carry,
     )
 
 
-def revision_history_table(revisions: DataFrame) -> DataFrame:
-    return revisions.select("id", F.posexplode("parents").alias("parent_rank", "parent")).select(
+def revision_history_table(revisions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return revisions.select(
+        "id", *carry, F.posexplode("parents").alias("parent_rank", "parent")
+    ).select(
         lower_hex("id").alias("id"),
         lower_hex("parent").alias("parent_id"),
         F.col("parent_rank").cast("int").alias("parent_rank"),
+        *carry,
     )
 
 
-def revision_extra_headers_table(revisions: DataFrame) -> DataFrame:
-    return revisions.select("id", F.inline("extra_headers")).select(
-        lower_hex("id").alias("id"), "key", "value"
+def revision_extra_headers_table(revisions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return revisions.select("id", *carry, F.inline("extra_headers")).select(
+        lower_hex("id").alias("id"), "key", "value", *carry
     )
 
 
-def directory_table(directories: DataFrame) -> DataFrame:
-    return drop_invalid_directories(directories).select(lower_hex("id").alias("id"), "raw_manifest")
+def directory_table(directories: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return drop_invalid_directories(directories).select(
+        lower_hex("id").alias("id"), "raw_manifest", *carry
+    )
 
 
-def directory_entry_table(directories: DataFrame) -> DataFrame:
-    return directory_entries(drop_invalid_directories(directories)).select(
+def directory_entry_table(directories: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return directory_entries(drop_invalid_directories(directories), carry).select(
         lower_hex("id").alias("directory_id"),
         "name",
         "type",
         lower_hex("target").alias("target"),
         "perms",
+        *carry,
     )
 
 
-def content_table(contents: DataFrame) -> DataFrame:
+def content_table(contents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return contents.select(
         lower_hex("sha1").alias("sha1"),
         lower_hex("sha1_git").alias("sha1_git"),
@@ -115,6 +124,7 @@ def content_table(contents: DataFrame) -> DataFrame:
         "length",
         "status",
         F.lit(None).cast("binary").alias("data"),
+        *carry,
     )
 
 
@@ -134,7 +144,7 @@ def attach_content_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
-def skipped_content_table(skipped: DataFrame) -> DataFrame:
+def skipped_content_table(skipped: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return skipped.select(
         lower_hex("sha1").alias("sha1"),
         lower_hex("sha1_git").alias("sha1_git"),
@@ -143,6 +153,7 @@ def skipped_content_table(skipped: DataFrame) -> DataFrame:
         "length",
         "status",
         "reason",
+        *carry,
     )
 
 
@@ -157,7 +168,7 @@ TYPE_COLUMNS = {
         "id", "message", "author", "committer", "date", "committer_date", "directory", "type",
         "parents", "extra_headers", "raw_manifest",
     ],
-    "directory": ["id", "entries", "raw_manifest", "log_offset"],
+    "directory": ["id", "entries", "raw_manifest"],
     "content": ["sha1", "sha1_git", "sha256", "blake2s256", "length", "status"],
     "skipped_content": ["sha1", "sha1_git", "sha256", "blake2s256", "length", "status", "reason"],
 }

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from dagpress.operators import graph as G
 from dagpress.operators.branches import resolve_aliases, snapshot_branches, snapshot_edges
 from dagpress.operators.directories import directory_entries, drop_invalid_directories
 from dagpress.operators.mask import apply_mask, mask_ids
+from dagpress.operators.privacy import pseudonymize_objects
 from dagpress.operators.tables import TYPE_COLUMNS
 from dagpress.session import use_utc
 from dagpress.sources.journal import Journal
@@ -23,14 +25,46 @@ from dagpress.sources.journal import Journal
 class Archive:
     """Kept objects of every type, optionally masked, and their graph."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, masked: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        masked: bool = False,
+        cut: DataFrame | None = None,
+        persist: bool = False,
+        pseudonymize: bool = False,
+    ):
         use_utc(spark)
         self.spark = spark
-        self.journal = Journal(spark, data_dir)
+        self.journal = Journal(spark, data_dir, cut)
         self.masked = mask_ids(self.journal.table("id_lists")) if masked else None
+        self.persist = persist
+        self.pseudonymize = pseudonymize
+        self._objects: dict[str, DataFrame] = {}
+
+    def objects(self, topic: str) -> DataFrame:
+        """All kept (and masked) objects of a type, with every column an
+        output needs.  With ``persist`` they are computed once and shared by
+        every table and graph output of the type."""
+        if topic not in self._objects:
+            df = apply_mask(self.journal.kept(topic, TYPE_COLUMNS[topic]), topic, self.masked)
+            if self.pseudonymize:
+                df = pseudonymize_objects(df, topic)
+            if self.persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._objects[topic] = df
+        return self._objects[topic]
+
+    def release(self) -> None:
+        """Drop persisted objects."""
+        for df in self._objects.values():
+            df.unpersist()
+        self._objects.clear()
 
     def kept(self, topic: str, columns: list[str] | None = None) -> DataFrame:
         cols = columns if columns is not None else TYPE_COLUMNS[topic]
+        if self.persist or self.pseudonymize:
+            return self.objects(topic).select("msg_key", "log_partition", "log_offset", *cols)
         return apply_mask(self.journal.kept(topic, cols), topic, self.masked)
 
     # -- repaired objects -------------------------------------------------

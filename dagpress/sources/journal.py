@@ -43,14 +43,29 @@ def keep_first(log: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 class Journal:
-    """Lazy access to the logs under one folder, raw or deduplicated."""
+    """Lazy access to the logs under one folder, raw or deduplicated.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With a ``cut`` (``topic, log_partition, lo, hi``), every log is read
+    through it, so later arrivals are ignored and reruns see the same input.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, cut: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.cut = cut
 
     def log(self, topic: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, TOPIC_LOGS[topic])
+        raw = read_table(self.spark, self.data_dir, TOPIC_LOGS[topic])
+        if self.cut is None:
+            return raw
+        ranges = F.broadcast(
+            self.cut.where(F.col("topic") == topic).select("log_partition", "lo", "hi")
+        )
+        return (
+            raw.join(ranges, "log_partition")
+            .where((F.col("log_offset") >= F.col("lo")) & (F.col("log_offset") < F.col("hi")))
+            .drop("lo", "hi")
+        )
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
