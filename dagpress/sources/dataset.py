@@ -51,7 +51,7 @@ def register_dataset(
         )
         spark.catalog.refreshTable(f"{database}.{name}")
         registered.append(name)
-    missing = [n for n in TABLE_SCHEMAS if not spark.catalog.tableExists(n, database)]
+    missing = [n for n in TABLE_SCHEMAS if not spark.catalog.tableExists(f"{database}.{n}")]
     if missing:
         raise RuntimeError(f"registration incomplete, missing: {', '.join(missing)}")
     return registered
