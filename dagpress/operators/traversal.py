@@ -66,34 +66,17 @@ def referrers(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return pairs.join(listed, "referent", "left_semi").distinct()
 
 
-def generation_numbers(revisions: DataFrame) -> DataFrame:
-    """``(id, generation)`` for binary revision ids with ``parents``.
-
-    A revision none of whose parents is a known revision has generation 1;
-    otherwise 1 + the largest generation of its known parents.  Computed by
-    relaxation from the roots: each round pushes only the generations that
-    grew in the previous round along child edges, so the number of rounds is
-    the longest chain of history.  Raises if the history has a cycle.
-    """
-    spark = revisions.sparkSession
-    checkpoint_dir(spark)
-    known = revisions.select("id").distinct().checkpoint()
-    links = (
-        revisions.select(F.col("id").alias("child"), F.explode("parents").alias("parent"))
-        .join(known.select(F.col("id").alias("parent")), "parent", "left_semi")
-        .repartition(_partitions(revisions), "parent")
-        .dropDuplicates(["parent", "child"])
-        .checkpoint()
-    )
-    best = known.select("id", F.lit(1).cast("bigint").alias("generation")).checkpoint()
+def _relax_longest(best: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Longest-path relaxation: ``best(id, generation)`` grows along weighted
+    ``links(parent, child, weight)`` until nothing grows.  Each round pushes
+    only the values that grew in the previous round."""
     changed = best
-    limit = known.count() + 1
     rounds = 0
     while True:
         proposals = (
             changed.join(links, changed["id"] == links["parent"])
             .groupBy(F.col("child").alias("id"))
-            .agg((F.max("generation") + 1).alias("generation"))
+            .agg(F.max(F.col("generation") + F.col("weight")).alias("generation"))
         )
         grown = (
             proposals.join(best.withColumnRenamed("generation", "_old"), "id")
@@ -110,6 +93,77 @@ def generation_numbers(revisions: DataFrame) -> DataFrame:
         changed = grown
 
 
+def generation_numbers(revisions: DataFrame) -> DataFrame:
+    """``(id, generation)`` for binary revision ids with ``parents``.
+
+    A revision none of whose parents is a known revision has generation 1;
+    otherwise 1 + the largest generation of its known parents.
+
+    Histories are mostly long single-parent chains joined by a few merges, so
+    the chains are contracted first: every revision with exactly one known
+    parent jumps, by pointer doubling, to its nearest ancestor that is a root
+    or a merge (an "anchor"), accumulating the distance; that takes
+    O(log chain length) rounds.  Longest paths are then relaxed over the much
+    smaller graph of anchors, whose rounds grow with the number of merges on
+    a path, not with the history depth.  Raises if the history has a cycle.
+    """
+    spark = revisions.sparkSession
+    checkpoint_dir(spark)
+    known = revisions.select("id").distinct().checkpoint()
+    links = (
+        revisions.select(F.col("id").alias("child"), F.explode("parents").alias("parent"))
+        .join(known.select(F.col("id").alias("parent")), "parent", "left_semi")
+        .dropDuplicates(["child", "parent"])
+        .checkpoint()
+    )
+    limit = known.count() + 1
+    fan_in = links.groupBy("child").agg(
+        F.count(F.lit(1)).alias("_k"), F.min("parent").alias("_only")
+    )
+    # Non-anchors: exactly one known parent.  Jump to the nearest anchor.
+    jump = (
+        fan_in.where(F.col("_k") == 1)
+        .select(F.col("child").alias("id"), F.col("_only").alias("ptr"), F.lit(1).cast("bigint").alias("dist"))
+        .checkpoint()
+    )
+    rounds = 0
+    while True:
+        nxt = jump.select(F.col("id").alias("ptr"), F.col("ptr").alias("_ptr2"), F.col("dist").alias("_dist2"))
+        moved = jump.join(nxt, "ptr", "left")
+        if moved.where(F.col("_ptr2").isNotNull()).isEmpty():
+            break
+        rounds += 1
+        if rounds > 64:
+            raise ValueError("revision history contains a cycle")
+        jump = moved.select(
+            "id",
+            F.coalesce(F.col("_ptr2"), F.col("ptr")).alias("ptr"),
+            (F.col("dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("dist"),
+        ).checkpoint()
+    # Anchors: roots (generation 1) and merges; relax over merge parents.
+    anchors = known.join(jump.select("id"), "id", "left_anti")
+    merges = fan_in.where(F.col("_k") >= 2).select(F.col("child").alias("id"))
+    resolved = jump.select(F.col("id").alias("_p"), F.col("ptr").alias("_a"), F.col("dist").alias("_d"))
+    anchor_links = (
+        links.join(merges.select(F.col("id").alias("child")), "child", "left_semi")
+        .join(resolved, links["parent"] == resolved["_p"], "left")
+        .select(
+            F.coalesce(F.col("_a"), F.col("parent")).alias("parent"),
+            "child",
+            (F.coalesce(F.col("_d"), F.lit(0)) + 1).alias("weight"),
+        )
+        .groupBy("parent", "child")
+        .agg(F.max("weight").alias("weight"))
+        .checkpoint()
+    )
+    start = anchors.select("id", F.lit(1).cast("bigint").alias("generation")).checkpoint()
+    best = _relax_longest(start, anchor_links, limit)
+    chained = jump.join(best.withColumnRenamed("id", "ptr"), "ptr").select(
+        "id", (F.col("generation") + F.col("dist")).alias("generation")
+    )
+    return best.unionByName(chained)
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its
     connected component; ``edges`` are undirected ``(a, b)`` pairs.
