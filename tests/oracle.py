@@ -12,6 +12,10 @@ import duckdb
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return ("s", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, (list, tuple)):
+        return ("s", tuple(_norm(x) for x in v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v))
     if isinstance(v, dt.datetime):
