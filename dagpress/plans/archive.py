@@ -55,11 +55,12 @@ class Archive:
             self._objects[topic] = df
         return self._objects[topic]
 
-    def release(self) -> None:
-        """Drop persisted objects."""
-        for df in self._objects.values():
-            df.unpersist()
-        self._objects.clear()
+    def release(self, topic: str | None = None) -> None:
+        """Drop persisted objects (of one type, or all)."""
+        for name in [topic] if topic else list(self._objects):
+            df = self._objects.pop(name, None)
+            if df is not None:
+                df.unpersist()
 
     def kept(self, topic: str, columns: list[str] | None = None) -> DataFrame:
         cols = columns if columns is not None else TYPE_COLUMNS[topic]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,7 @@ def export_dataset(
     sensitive_root: str | None = None,
     drop_pull_requests: bool = False,
     exporters: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] | None = None,
+    parallel_types: int = 4,
 ) -> dict:
     """Export the journal under ``data_dir`` to ``root``; returns the manifest."""
     use_utc(spark)
@@ -115,11 +117,10 @@ def export_dataset(
         spark, data_dir, masked=masked, cut=cut, persist=True, pseudonymize=privileged
     )
 
-    exported = []
-    for topic in chosen:
+    def export_topic(topic: str) -> str | None:
         outputs = _outputs(root, topic, fmts)
         if outputs and all(path_exists(spark, f"{p}/_SUCCESS") for p in outputs):
-            continue
+            return None
         objects = archive.objects(topic)
         if "orc" in fmts:
             for table in TYPE_TABLES[topic]:
@@ -127,20 +128,23 @@ def export_dataset(
                 write_table(build(objects), root, table)
         if "edges" in fmts:
             nodes, edges = _topic_graph(archive, topic, drop_pull_requests)
-            empty_nodes = spark.createDataFrame([], "node_id string")
-            _write_lines((nodes if nodes is not None else empty_nodes).select(F.col("node_id").alias("value")),
-                         graph_path(root, "nodes", topic))
-            empty_edges = spark.createDataFrame([], "src string, dst string, label binary, perms int")
-            _write_lines(G.edge_lines(edges if edges is not None else empty_edges).select("line"),
-                         graph_path(root, "edges", topic))
+            if nodes is None:
+                nodes = spark.createDataFrame([], "node_id string")
+            if edges is None:
+                edges = spark.createDataFrame([], "src string, dst string, label binary, perms int")
+            _write_lines(nodes.select(F.col("node_id").alias("value")), graph_path(root, "nodes", topic))
+            _write_lines(G.edge_lines(edges).select("line"), graph_path(root, "edges", topic))
         for name, handlers in (exporters or {}).items():
             handler = handlers.get(topic)
             if handler is not None:
-                handler(objects).write.mode("overwrite").parquet(
-                    f"{root.rstrip('/')}/{name}/{topic}"
-                )
-        exported.append(topic)
-        archive.release()
+                handler(objects).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{topic}")
+        archive.release(topic)
+        return topic
+
+    # Object types are independent: their jobs run concurrently so that many
+    # small writes overlap and keep the executors busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(chosen)))) as pool:
+        exported = [t for t in pool.map(export_topic, chosen) if t is not None]
 
     if privileged and sensitive_root:
         masked_ids = mask_ids(journal.table("id_lists")) if masked else None
@@ -194,3 +198,49 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
         edges.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("edges").alias("output"), "row_count")
     )
     return G.union_all(parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): row counts of a masked export.  Each log name is
+# shadowed by its kept, unmasked-by-the-list messages, and the table and graph
+# SQL of the other jobs is evaluated over them.
+
+def _masked_counts_sql(label: str, with_graph: bool) -> str:
+    from dagpress.plans import graph as graph_sql
+    from dagpress.plans import tables as table_sql
+
+    mask = "(SELECT object_id FROM main.id_lists WHERE list_name = 'mask' AND object_id IS NOT NULL)"
+    ids = {
+        "origin_log": "'swh:1:ori:' || sha1(url)",
+        "visit_log": "'swh:1:ori:' || sha1(origin)",
+        "visit_status_log": "'swh:1:ori:' || sha1(origin)",
+        "snapshot_log": "'swh:1:snp:' || lower(hex(id))",
+        "release_log": "'swh:1:rel:' || lower(hex(id))",
+        "revision_log": "'swh:1:rev:' || lower(hex(id))",
+        "directory_log": "'swh:1:dir:' || lower(hex(id))",
+        "content_log": "'swh:1:cnt:' || lower(hex(sha1_git))",
+        "skipped_content_log": "'swh:1:cnt:' || lower(hex(sha1_git))",
+    }
+    shadows = ",\n".join(
+        f"{log} AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY log_partition, msg_key ORDER BY log_offset) AS _rn FROM main.{log}) "
+        f"WHERE _rn = 1 AND ({expr} IS NULL OR {expr} NOT IN {mask}))"
+        for log, expr in ids.items()
+    )
+    parts = [
+        f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({getattr(table_sql, name.upper() + '_TABLE_SQL')})"
+        for name in TABLE_SCHEMAS
+    ]
+    ctes = shadows
+    if with_graph:
+        ctes += ",\n" + graph_sql.EDGES_SQL
+        parts += [
+            "SELECT 'nodes', count(*) FROM node_set",
+            "SELECT 'edges', count(*) FROM edges",
+        ]
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+EXPORT_GRAPH_DATASET_SQL = _masked_counts_sql("output", True)
+READ_DATASET_SQL = _masked_counts_sql("table_name", False)
+REGISTER_DATASET_SQL = READ_DATASET_SQL

@@ -45,10 +45,13 @@ def visits_of_origin(
     spark: SparkSession, data_dir: str, url: str = DEFAULT_ORIGIN_URL
 ) -> DataFrame:
     """Every visit of one origin with the last status of each visit."""
-    a = Archive(spark, data_dir)
+    journal = Archive(spark, data_dir).journal
+    of_origin = F.col("origin") == url
     return V.visits_of(
-        a.kept("origin_visit", ["origin", "visit", "date", "type"]),
-        a.kept("origin_visit_status", ["origin", "visit", "date", "status", "snapshot"]),
+        journal.kept_where("origin_visit", ["origin", "visit", "date", "type"], of_origin),
+        journal.kept_where(
+            "origin_visit_status", ["origin", "visit", "date", "status", "snapshot"], of_origin
+        ),
         url,
     )
 

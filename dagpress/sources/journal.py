@@ -74,6 +74,20 @@ class Journal:
         """Deduplicated messages of ``topic`` with the given object columns."""
         return keep_first(self.log(topic), columns)
 
+    def kept_where(self, topic: str, columns: Iterable[str], condition) -> DataFrame:
+        """Kept messages of ``topic`` that satisfy ``condition``, without
+        deduplicating the whole log.
+
+        The condition is first applied at the scan (where the file format
+        can skip data) to find the keys with at least one matching message;
+        every message of those keys is then deduplicated, and the condition
+        is applied to the kept message.  Exact even when a repeat changed
+        the object, because whole key groups are deduplicated."""
+        log = self.log(topic)
+        keys = log.where(condition).select("log_partition", "msg_key").distinct()
+        candidates = log.join(keys, ["log_partition", "msg_key"], "left_semi")
+        return keep_first(candidates, columns).where(condition)
+
 
 def all_messages(journal: Journal, topics: Iterable[str] | None = None) -> DataFrame:
     """``(topic, log_partition, log_offset, msg_key)`` of every message."""

@@ -44,6 +44,7 @@ JOBS = [
     ]),
     (subset, ["generate_subdataset", "origin_subdataset"]),
     (streaming, ["stream_visit_status_counts", "stream_latest_visit_status"]),
+    (datasets, ["export_graph_dataset", "read_dataset", "register_dataset"]),
 ]
 
 CASES = [(m, name) for m, names in JOBS for name in names]
@@ -72,3 +73,20 @@ def test_incremental_export_counts(spark, data_root):
 def test_compaction_keeps_every_row(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     assert_same(datasets.compact_orc_files(spark, data_dir), data_dir, tables.DIRECTORY_ENTRY_TABLE_SQL)
+
+
+def test_top_file_names_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(data_dir, tables.DIRECTORY_ENTRY_TABLE_SQL)
+    targets = {}
+    for _, name, _, target, _ in rows:
+        targets.setdefault(bytes(name), set()).add(target)
+    ranked = sorted(targets.items(), key=lambda kv: (-len({t for t in kv[1] if t is not None}), kv[0]))[:10]
+    want = [
+        (i + 1, n.decode("utf-8", "replace").replace("\ufffd", "?"), n, len({t for t in ts if t is not None}))
+        for i, (n, ts) in enumerate(ranked)
+    ]
+    got = [(r.rank, r.name, bytes(r.name_bytes), r.target_count) for r in reports.top_file_names(spark, data_dir).collect()]
+    assert sorted(got) == want
