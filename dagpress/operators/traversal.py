@@ -8,8 +8,10 @@ frontier.  Loops stop on convergence; none caps its result.
 
 from __future__ import annotations
 
+import threading
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,55 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PIN_LOCK = threading.Lock()
+
+
+def pinned_checkpoint(df: DataFrame, *keys: str, dedup: list[str] | None = None) -> DataFrame:
+    return _pin(df, keys, dedup)[0]
+
+
+def _pin(df: DataFrame, keys, dedup=None) -> tuple[DataFrame, int | None]:
+    """Checkpoint ``df`` hash-partitioned by ``keys`` so that later joins on
+    those keys shuffle only their other side.  Without ``keys`` the existing
+    partitioning of ``df`` (for instance a union of such checkpoints) is kept
+    as it is, without a shuffle.
+
+    A checkpoint remembers the partitioning of the plan that produced it, but
+    under adaptive execution that plan reports an unknown partitioning.  So
+    ``df`` is first computed with adaptive execution (persisted, so a lost
+    executor recomputes it from lineage), and only the final repartition and
+    write are planned without it."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    staged = None
+    rows = None
+    if keys:
+        if dedup:
+            df = df.dropDuplicates(dedup)
+        staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = staged.count()
+        if rows == 0:
+            return staged, 0
+        df = staged.repartition(_partitions(staged), *keys)
+    with _PIN_LOCK:
+        previous = spark.conf.get(_ADAPTIVE)
+        spark.conf.set(_ADAPTIVE, "false")
+        try:
+            pinned = df.checkpoint()
+        finally:
+            spark.conf.set(_ADAPTIVE, previous)
+    if staged is not None:
+        staged.unpersist()
+    return pinned, rows
+
+
 def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct ``(src, dst)`` pairs, hash-partitioned by ``src`` and
-    checkpointed.  The de-duplication reuses that partitioning."""
-    checkpoint_dir(edges.sparkSession)
-    return (
-        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .repartition(_partitions(edges), "src")
-        .dropDuplicates(["src", "dst"])
-        .checkpoint()
-    )
+    checkpointed.  The de-duplication reuses that partitioning, and every
+    traversal round then shuffles only its frontier, never the edges."""
+    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    return pinned_checkpoint(pairs, "src", dedup=["src", "dst"])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -44,19 +85,29 @@ def reachable(adj: DataFrame, seeds: DataFrame) -> DataFrame:
     Frontier search: each round joins only the newly reached nodes with the
     adjacency, and the visited set is kept as a union of checkpointed rounds,
     so no round rewrites what earlier rounds found."""
-    start = seeds.select("node_id").distinct().checkpoint()
+    start = pinned_checkpoint(seeds.select("node_id"), "node_id", dedup=["node_id"])
     found = [start]
     frontier = start
     while True:
-        step = frontier.join(adj, frontier["node_id"] == adj["src"]).select(
-            F.col("dst").alias("node_id")
-        ).distinct()
-        new = step.join(_union(found), "node_id", "left_anti").checkpoint()
-        if new.isEmpty():
-            break
+        # The frontier is hashed and the partitioned adjacency streamed past
+        # it: no shuffle and no sort of the edges.
+        step = (
+            frontier.hint("shuffle_hash")
+            .join(adj, frontier["node_id"] == adj["src"])
+            .select(F.col("dst").alias("node_id"))
+            .distinct()
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        # The step is materialised first: otherwise the optimizer pushes the
+        # anti-join below the join, onto the whole adjacency.  The visited
+        # pieces share one partitioning, so their union is read partition by
+        # partition and only the candidates are shuffled.
+        new, rows = _pin(step.join(_union(found), "node_id", "left_anti"), ["node_id"])
+        step.unpersist()
+        if rows == 0:
+            return _union(found)
         found.append(new)
         frontier = new
-    return _union(found)
 
 
 def referrers(edges: DataFrame, ids: DataFrame) -> DataFrame:
@@ -282,17 +333,22 @@ def shared_history(edges: DataFrame, origin_snapshots: DataFrame) -> DataFrame:
 def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
     """Distinct ``(root, node_id)`` for every node reachable from each root
     (the root included), by a frontier search over pairs."""
-    checkpoint_dir(adj.sparkSession)
-    start = roots.select("root", F.col("root").alias("node_id")).distinct().checkpoint()
+    start = pinned_checkpoint(
+        roots.select("root", F.col("root").alias("node_id")), "node_id", dedup=["root", "node_id"]
+    )
     found = [start]
     frontier = start
     while True:
-        step = frontier.join(adj, frontier["node_id"] == adj["src"]).select(
-            "root", F.col("dst").alias("node_id")
-        ).distinct()
-        new = step.join(_union(found), ["root", "node_id"], "left_anti").checkpoint()
-        if new.isEmpty():
-            break
+        step = (
+            frontier.hint("shuffle_hash")
+            .join(adj, frontier["node_id"] == adj["src"])
+            .select("root", F.col("dst").alias("node_id"))
+            .distinct()
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        new, rows = _pin(step.join(_union(found), ["root", "node_id"], "left_anti"), ["node_id"])
+        step.unpersist()
+        if rows == 0:
+            return _union(found)
         found.append(new)
         frontier = new
-    return _union(found)
