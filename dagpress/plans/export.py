@@ -32,6 +32,12 @@ from dagpress.sinks.people import write_people as write_people_table
 from dagpress.sources import journal as J
 
 FORMATS = ("orc", "edges")
+
+# Object types from the usually largest to the smallest share of the archive.
+LARGEST_FIRST = [
+    "directory", "content", "revision", "origin_visit_status", "snapshot", "origin_visit",
+    "release", "origin", "skipped_content",
+]
 GRAPH_OUTPUTS = ("nodes", "edges")
 
 
@@ -143,8 +149,11 @@ def export_dataset(
 
     # Object types are independent: their jobs run concurrently so that many
     # small writes overlap and keep the executors busy.
+    # The largest object types start first so that the small ones fill in.
+    by_size = sorted(chosen, key=lambda t: LARGEST_FIRST.index(t))
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(chosen)))) as pool:
-        exported = [t for t in pool.map(export_topic, chosen) if t is not None]
+        done = set(pool.map(export_topic, by_size))
+    exported = [t for t in chosen if t in done]
 
     if privileged and sensitive_root:
         masked_ids = mask_ids(journal.table("id_lists")) if masked else None

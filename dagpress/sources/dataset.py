@@ -75,3 +75,45 @@ def run_sql(spark: SparkSession, database: str | None, text: str, out: str | Non
     if out:
         csv_ready(result).write.mode("overwrite").option("header", True).csv(out)
     return result
+
+
+def lookup(spark: SparkSession, root: str, table: str, column: str, keys: list[str]) -> DataFrame:
+    """Rows of a published table whose ``column`` is one of ``keys``.
+
+    The key test reaches the ORC reader, where the Bloom filters of the
+    lookup columns skip row groups that cannot hold a key; ``keys`` is a
+    caller-sized list of values (for a list that grows with the data, use a
+    semi-join instead)."""
+    from dagpress.sinks.orc import read_table
+
+    return read_table(spark, root, table).where(F.col(column).isin(list(keys)))
+
+
+def visits_of_origin(spark: SparkSession, root: str, url: str) -> DataFrame:
+    """All visits and statuses of one origin from a published dataset."""
+    visits = lookup(spark, root, "origin_visit", "origin", [url])
+    statuses = lookup(spark, root, "origin_visit_status", "origin", [url])
+    return visits.join(statuses.drop("type"), ["origin", "visit"], "left")
+
+
+def children_of(spark: SparkSession, root: str, hex_ids: list[str]) -> DataFrame:
+    """Direct children of directories, revisions and snapshots, by hex id:
+    ``(parent, child, kind)``."""
+    parts = [
+        lookup(spark, root, "directory_entry", "directory_id", hex_ids).select(
+            F.col("directory_id").alias("parent"), F.col("target").alias("child"), F.col("type").alias("kind")
+        ),
+        lookup(spark, root, "revision_history", "id", hex_ids).select(
+            F.col("id").alias("parent"), F.col("parent_id").alias("child"), F.lit("rev").alias("kind")
+        ),
+        lookup(spark, root, "revision", "id", hex_ids).select(
+            F.col("id").alias("parent"), F.col("directory").alias("child"), F.lit("dir").alias("kind")
+        ),
+        lookup(spark, root, "snapshot_branch", "snapshot_id", hex_ids).select(
+            F.col("snapshot_id").alias("parent"), F.col("target").alias("child"), F.col("target_type").alias("kind")
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

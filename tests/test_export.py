@@ -108,3 +108,19 @@ def test_table_projection_carries_columns(spark, data_root):
     revisions = Archive(spark, data_dir).kept("revision").withColumn("shard", F.lit("s"))
     rows = T.revision_history_table(revisions, ("shard",))
     assert rows.columns[-1] == "shard"
+
+
+def test_lookups_reach_the_orc_scan(spark, data_root, scratch_dir):
+    from dagpress.sources.dataset import children_of, lookup
+
+    data_dir = os.path.join(data_root, "odd")
+    root = os.path.join(scratch_dir, "export")
+    export_dataset(spark, data_dir, root, types=["origin_visit", "revision", "directory"], formats=("orc",))
+    some = spark.read.orc(os.path.join(root, "orc", "revision")).select("id").first().id
+    found = lookup(spark, root, "revision", "id", [some])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert some in pushed, plan
+    assert found.count() >= 1
+    kinds = {r.kind for r in children_of(spark, root, [some]).collect()}
+    assert "dir" in kinds
