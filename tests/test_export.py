@@ -115,7 +115,7 @@ def test_lookups_reach_the_orc_scan(spark, data_root, scratch_dir):
 
     data_dir = os.path.join(data_root, "odd")
     root = os.path.join(scratch_dir, "export")
-    export_dataset(spark, data_dir, root, types=["origin_visit", "revision", "directory"], formats=("orc",))
+    export_dataset(spark, data_dir, root, types=["origin_visit", "snapshot", "revision", "directory"], formats=("orc",))
     some = spark.read.orc(os.path.join(root, "orc", "revision")).select("id").first().id
     found = lookup(spark, root, "revision", "id", [some])
     plan = found._jdf.queryExecution().executedPlan().toString()
