@@ -32,6 +32,7 @@ def rank_in_order(df: DataFrame, column: str, rank_name: str = "pos") -> DataFra
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # One row per partition of the sort: bounded by the partition count.
     return (
         ordered.join(F.broadcast(starts), part == F.col("_part"))
         .withColumn(rank_name, (F.col("_start") + index + 1).cast("bigint"))

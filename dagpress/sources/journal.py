@@ -58,7 +58,9 @@ class Journal:
         raw = read_table(self.spark, self.data_dir, TOPIC_LOGS[topic])
         if self.cut is None:
             return raw
-        ranges = F.broadcast(
+        from dagpress.operators.joins import bounded_broadcast
+
+        ranges = bounded_broadcast(
             self.cut.where(F.col("topic") == topic).select("log_partition", "lo", "hi")
         )
         return (
@@ -165,10 +167,13 @@ def scan_cut(
     """Messages inside the cut for the chosen types; later arrivals ignored.
 
     The cut has one row per (topic, partition) of the log, a size fixed by
-    the log layout and not by the data volume, so it is joined by broadcast.
+    the log layout and not by the data volume, so it is broadcast once its
+    size has been checked.
     """
+    from dagpress.operators.joins import bounded_broadcast
+
     chosen = check_types(types, exclude)
-    ranges = F.broadcast(cut.select("topic", "log_partition", "lo", "hi"))
+    ranges = bounded_broadcast(cut.select("topic", "log_partition", "lo", "hi"))
     frames = []
     for t in chosen:
         msgs = journal.log(t).select(

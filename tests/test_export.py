@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dagpress.operators import tables as T
@@ -124,3 +126,24 @@ def test_lookups_reach_the_orc_scan(spark, data_root, scratch_dir):
     assert found.count() >= 1
     kinds = {r.kind for r in children_of(spark, root, [some]).collect()}
     assert "dir" in kinds
+
+
+def test_capped_files_and_companions(spark, data_root, scratch_dir):
+    from dagpress.sinks.capped import write_capped
+
+    data_dir = os.path.join(data_root, "odd")
+    revisions = Archive(spark, data_dir).kept("revision").repartition(3)
+    n = revisions.count()
+    root = os.path.join(scratch_dir, "capped")
+    write_capped({"revision": revisions}, root, {"revision": 7})
+    main = spark.read.orc(os.path.join(root, "orc", "revision"))
+    per_shard = [r["count"] for r in main.groupBy("shard").count().collect()]
+    assert sum(per_shard) == n and max(per_shard) <= 7
+    assert len(per_shard) <= -(-n // 7) + 3  # at most one partial shard per partition
+    history = spark.read.orc(os.path.join(root, "orc", "revision_history"))
+    moved = history.join(main.select("id", F.col("shard").alias("main_shard")), "id").where(
+        F.col("shard") != F.col("main_shard")
+    )
+    assert moved.count() == 0
+    with pytest.raises(ValueError):
+        write_capped({"revision": revisions}, root, {"revision_history": 7})
