@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,6 +32,8 @@ from dagpress.sinks.orc import read_table, table_path, write_table
 from dagpress.sinks.people import write_people as write_people_table
 from dagpress.sources import journal as J
 
+LOG = logging.getLogger(__name__)
+
 FORMATS = ("orc", "edges")
 
 # Object types from the usually largest to the smallest share of the archive.
@@ -84,6 +87,29 @@ def _topic_graph(archive: Archive, topic: str, drop_pull_requests: bool):
     return None, None
 
 
+def _topic_rejects(archive: Archive, topic: str) -> DataFrame | None:
+    """Objects of one type that the graph output cannot represent."""
+    from dagpress.functions.ids import lower_hex
+    from dagpress.operators.branches import branch_rejects
+
+    def rows(df: DataFrame, reason: str) -> DataFrame:
+        return df.select(
+            F.lit(topic).alias("topic"),
+            lower_hex("msg_key").alias("object_key"),
+            F.lit(None).cast("binary").alias("branch_name"),
+            F.lit(reason).alias("reason"),
+        )
+
+    if topic == "origin_visit_status":
+        statuses = archive.kept("origin_visit_status", ["snapshot"])
+        return rows(statuses.where(F.col("snapshot").isNull()), "no snapshot")
+    if topic == "release":
+        return rows(archive.kept("release", ["target"]).where(F.col("target").isNull()), "no target")
+    if topic == "snapshot":
+        return branch_rejects(archive.resolved_branches())
+    return None
+
+
 def _write_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "gzip").text(path)
 
@@ -109,8 +135,14 @@ def export_dataset(
     drop_pull_requests: bool = False,
     exporters: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] | None = None,
     parallel_types: int = 4,
+    rejects_root: str | None = None,
 ) -> dict:
-    """Export the journal under ``data_dir`` to ``root``; returns the manifest."""
+    """Export the journal under ``data_dir`` to ``root``; returns the manifest.
+
+    Objects the graph cannot represent (a status without snapshot, a release
+    without target, null, dangling or looping branches) stay in the tables and
+    are left out of the graph; with ``rejects_root`` they are also written
+    there with their reason, apart from the public root."""
     use_utc(spark)
     chosen = J.check_types(types)
     fmts = check_formats(formats)
@@ -140,6 +172,12 @@ def export_dataset(
                 edges = spark.createDataFrame([], "src string, dst string, label binary, perms int")
             _write_lines(nodes.select(F.col("node_id").alias("value")), graph_path(root, "nodes", topic))
             _write_lines(G.edge_lines(edges).select("line"), graph_path(root, "edges", topic))
+        if rejects_root and "edges" in fmts:
+            rejects = _topic_rejects(archive, topic)
+            if rejects is not None:
+                path = f"{rejects_root.rstrip('/')}/{topic}"
+                rejects.write.mode("overwrite").parquet(path)
+                LOG.info("export: %s rejects of %s written to %s", topic, topic, path)
         for name, handlers in (exporters or {}).items():
             handler = handlers.get(topic)
             if handler is not None:

@@ -147,3 +147,16 @@ def test_capped_files_and_companions(spark, data_root, scratch_dir):
     assert moved.count() == 0
     with pytest.raises(ValueError):
         write_capped({"revision": revisions}, root, {"revision_history": 7})
+
+
+def test_rejects_written_apart(spark, data_root, scratch_dir):
+    from dagpress.plans import cleaning
+
+    data_dir = os.path.join(data_root, "odd")
+    root = os.path.join(scratch_dir, "public")
+    rejects = os.path.join(scratch_dir, "rejects")
+    export_dataset(spark, data_dir, root, types=["origin_visit_status", "snapshot", "release"],
+                   masked=False, rejects_root=rejects)
+    got = spark.read.parquet(rejects + "/*").select("topic", "object_key", "branch_name", "reason")
+    want = cleaning.split_rejects(spark, data_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
