@@ -73,7 +73,7 @@ def resolve_aliases(branches: DataFrame, scope: list[str]) -> DataFrame:
 
     pending = hops.where(F.col("state") == PENDING).count()
     if pending:
-        from dagpress.session import checkpoint_dir
+        from dagpress.session import checkpoint_dir, durable
 
         checkpoint_dir(spark)
         while pending:
@@ -97,7 +97,7 @@ def resolve_aliases(branches: DataFrame, scope: list[str]) -> DataFrame:
                     for c in _finals()
                 ],
             )
-            hops = hops.where(F.col("state") != PENDING).unionByName(moved).checkpoint()
+            hops = hops.where(F.col("state") != PENDING).unionByName(moved).transform(durable)
             still = hops.where(F.col("state") == PENDING).count()
             if still >= pending:
                 hops = hops.withColumn(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dagpress.session import checkpoint_dir
+from dagpress.session import checkpoint_dir, durable
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -25,7 +25,7 @@ def rank_in_order(df: DataFrame, column: str, rank_name: str = "pos") -> DataFra
         df.repartitionByRange(column)
         .sortWithinPartitions(column)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+        .transform(durable)
     )
     part = F.shiftright(F.col("_mid"), _INDEX_BITS)
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))

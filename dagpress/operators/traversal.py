@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagpress.functions.ids import id_type
-from dagpress.session import checkpoint_dir
+from dagpress.session import checkpoint_dir, durable
 
 
 def _partitions(df: DataFrame) -> int:
@@ -133,14 +133,14 @@ def _relax_longest(best: DataFrame, links: DataFrame, limit: int) -> DataFrame:
             proposals.join(best.withColumnRenamed("generation", "_old"), "id")
             .where(F.col("generation") > F.col("_old"))
             .drop("_old")
-            .checkpoint()
+            .transform(durable)
         )
         if grown.isEmpty():
             return best
         rounds += 1
         if rounds > limit:
             raise ValueError("revision history contains a cycle")
-        best = best.join(grown, "id", "left_anti").unionByName(grown).checkpoint()
+        best = best.join(grown, "id", "left_anti").unionByName(grown).transform(durable)
         changed = grown
 
 
@@ -160,12 +160,12 @@ def generation_numbers(revisions: DataFrame) -> DataFrame:
     """
     spark = revisions.sparkSession
     checkpoint_dir(spark)
-    known = revisions.select("id").distinct().checkpoint()
+    known = revisions.select("id").distinct().transform(durable)
     links = (
         revisions.select(F.col("id").alias("child"), F.explode("parents").alias("parent"))
         .join(known.select(F.col("id").alias("parent")), "parent", "left_semi")
         .dropDuplicates(["child", "parent"])
-        .checkpoint()
+        .transform(durable)
     )
     limit = known.count() + 1
     fan_in = links.groupBy("child").agg(
@@ -175,7 +175,7 @@ def generation_numbers(revisions: DataFrame) -> DataFrame:
     jump = (
         fan_in.where(F.col("_k") == 1)
         .select(F.col("child").alias("id"), F.col("_only").alias("ptr"), F.lit(1).cast("bigint").alias("dist"))
-        .checkpoint()
+        .transform(durable)
     )
     rounds = 0
     while True:
@@ -190,7 +190,7 @@ def generation_numbers(revisions: DataFrame) -> DataFrame:
             "id",
             F.coalesce(F.col("_ptr2"), F.col("ptr")).alias("ptr"),
             (F.col("dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("dist"),
-        ).checkpoint()
+        ).transform(durable)
     # Anchors: roots (generation 1) and merges; relax over merge parents.
     anchors = known.join(jump.select("id"), "id", "left_anti")
     merges = fan_in.where(F.col("_k") >= 2).select(F.col("child").alias("id"))
@@ -205,9 +205,9 @@ def generation_numbers(revisions: DataFrame) -> DataFrame:
         )
         .groupBy("parent", "child")
         .agg(F.max("weight").alias("weight"))
-        .checkpoint()
+        .transform(durable)
     )
-    start = anchors.select("id", F.lit(1).cast("bigint").alias("generation")).checkpoint()
+    start = anchors.select("id", F.lit(1).cast("bigint").alias("generation")).transform(durable)
     best = _relax_longest(start, anchor_links, limit)
     chained = jump.join(best.withColumnRenamed("id", "ptr"), "ptr").select(
         "id", (F.col("generation") + F.col("dist")).alias("generation")
@@ -230,7 +230,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         .where(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
-        .checkpoint()
+        .transform(durable)
     )
 
     def both_ways(df: DataFrame) -> DataFrame:
@@ -247,7 +247,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where(F.col("u") != F.col("v"))
             .distinct()
-            .checkpoint()
+            .transform(durable)
         )
         # Small star: link u and its smaller neighbours to the minimum of them.
         d = both_ways(large).where(F.col("v") <= F.col("u"))
@@ -257,7 +257,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                 d.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")),
                 mins.select("u", F.col("m").alias("v")),
             ]
-        ).where(F.col("u") != F.col("v")).distinct().checkpoint()
+        ).where(F.col("u") != F.col("v")).distinct().transform(durable)
         e = small
         centers = e.select(F.col("v").alias("x")).distinct()
         leaves = e.select(F.col("u").alias("x"))
@@ -303,14 +303,14 @@ def shared_history(edges: DataFrame, origin_snapshots: DataFrame) -> DataFrame:
         .where(id_type("node_id") == "rev")
         .distinct()
     )
-    productive = reverse_reachable(adj, revisions).checkpoint()
+    productive = reverse_reachable(adj, revisions).transform(durable)
     prod_adj = adjacency(
         adj.join(productive.select(F.col("node_id").alias("src")), "src", "left_semi").join(
             productive.select(F.col("node_id").alias("dst")), "dst", "left_semi"
         )
     )
     starts = origin_snapshots.join(productive, "node_id", "left_semi")
-    reached = reachable(prod_adj, starts.select("node_id")).checkpoint()
+    reached = reachable(prod_adj, starts.select("node_id")).transform(durable)
     inner = prod_adj.join(reached.select(F.col("node_id").alias("src")), "src", "left_semi")
     origin_node = F.concat(F.lit("url:"), F.col("origin"))
     links = _union(

@@ -91,3 +91,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def durable(df):
+    """Reliable checkpoint computed once: an eager checkpoint runs its plan
+    for a count and again to write the files unless the rows are cached, so
+    they are persisted for the duration of the write."""
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint()
+    finally:
+        staged.unpersist()
