@@ -27,11 +27,23 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PIN_LOCK = threading.Lock()
 
 
-def pinned_checkpoint(df: DataFrame, *keys: str, dedup: list[str] | None = None) -> DataFrame:
-    return _pin(df, keys, dedup)[0]
+# Rows per partition of a pinned table of id pairs; the session's shuffle
+# partition count is the upper bound.
+ROWS_PER_PARTITION = 1_000_000
 
 
-def _pin(df: DataFrame, keys, dedup=None) -> tuple[DataFrame, int | None]:
+def pinned_checkpoint(
+    df: DataFrame, *keys: str, dedup: list[str] | None = None, partitions: int | None = None
+) -> DataFrame:
+    return _pin(df, keys, dedup, partitions)[0]
+
+
+def width(df: DataFrame) -> int:
+    """Partition count of a pinned table (pieces joined with it share it)."""
+    return df.rdd.getNumPartitions()
+
+
+def _pin(df: DataFrame, keys, dedup=None, partitions: int | None = None) -> tuple[DataFrame, int | None]:
     """Checkpoint ``df`` hash-partitioned by ``keys`` so that later joins on
     those keys shuffle only their other side.  Without ``keys`` the existing
     partitioning of ``df`` (for instance a union of such checkpoints) is kept
@@ -53,7 +65,9 @@ def _pin(df: DataFrame, keys, dedup=None) -> tuple[DataFrame, int | None]:
         rows = staged.count()
         if rows == 0:
             return staged, 0
-        df = staged.repartition(_partitions(staged), *keys)
+        if partitions is None:
+            partitions = max(1, min(_partitions(staged), -(-rows // ROWS_PER_PARTITION)))
+        df = staged.repartition(partitions, *keys)
     with _PIN_LOCK:
         previous = spark.conf.get(_ADAPTIVE)
         spark.conf.set(_ADAPTIVE, "false")
@@ -85,7 +99,8 @@ def reachable(adj: DataFrame, seeds: DataFrame) -> DataFrame:
     Frontier search: each round joins only the newly reached nodes with the
     adjacency, and the visited set is kept as a union of checkpointed rounds,
     so no round rewrites what earlier rounds found."""
-    start = pinned_checkpoint(seeds.select("node_id"), "node_id", dedup=["node_id"])
+    n = width(adj)
+    start = pinned_checkpoint(seeds.select("node_id"), "node_id", dedup=["node_id"], partitions=n)
     found = [start]
     frontier = start
     while True:
@@ -333,8 +348,12 @@ def shared_history(edges: DataFrame, origin_snapshots: DataFrame) -> DataFrame:
 def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
     """Distinct ``(root, node_id)`` for every node reachable from each root
     (the root included), by a frontier search over pairs."""
+    n = width(adj)
     start = pinned_checkpoint(
-        roots.select("root", F.col("root").alias("node_id")), "node_id", dedup=["root", "node_id"]
+        roots.select("root", F.col("root").alias("node_id")),
+        "node_id",
+        dedup=["root", "node_id"],
+        partitions=n,
     )
     found = [start]
     frontier = start
@@ -346,7 +365,9 @@ def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
             .distinct()
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        new, rows = _pin(step.join(_union(found), ["root", "node_id"], "left_anti"), ["node_id"])
+        new, rows = _pin(
+            step.join(_union(found), ["root", "node_id"], "left_anti"), ["node_id"], partitions=n
+        )
         step.unpersist()
         if rows == 0:
             return _union(found)
