@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagpress.functions.ids import lower_hex, object_id, target_node_type
+from dagpress.session import right_sized
 
 RESOLVED, DANGLING, CYCLE, PENDING = "resolved", "dangling", "cycle", "pending"
 
@@ -70,6 +71,7 @@ def resolve_aliases(branches: DataFrame, scope: list[str]) -> DataFrame:
         F.when(done, F.col("_t")).alias("final_target"),
         F.when(done, F.col("_tt")).alias("final_target_type"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    hops = right_sized(hops, hops.count())
 
     pending = hops.where(F.col("state") == PENDING).count()
     if pending:

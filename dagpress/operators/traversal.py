@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagpress.functions.ids import id_type
-from dagpress.session import checkpoint_dir, durable
+from dagpress.session import ROWS_PER_PARTITION, checkpoint_dir, durable
 
 
 def _partitions(df: DataFrame) -> int:
@@ -27,9 +27,6 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PIN_LOCK = threading.Lock()
 
 
-# Rows per partition of a pinned table of id pairs; the session's shuffle
-# partition count is the upper bound.
-ROWS_PER_PARTITION = 1_000_000
 
 
 def pinned_checkpoint(

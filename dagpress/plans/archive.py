@@ -18,7 +18,10 @@ from dagpress.operators.directories import directory_entries, drop_invalid_direc
 from dagpress.operators.mask import apply_mask, mask_ids
 from dagpress.operators.privacy import pseudonymize_objects
 from dagpress.operators.tables import TYPE_COLUMNS
-from dagpress.session import use_utc
+from dagpress.session import right_sized, use_utc
+
+# Rows per partition of persisted objects (wide rows: entries, branches).
+OBJECTS_PER_PARTITION = 100_000
 from dagpress.sources.journal import Journal
 
 
@@ -41,6 +44,7 @@ class Archive:
         self.persist = persist
         self.pseudonymize = pseudonymize
         self._objects: dict[str, DataFrame] = {}
+        self._persisted: dict[str, DataFrame] = {}
 
     def objects(self, topic: str) -> DataFrame:
         """All kept (and masked) objects of a type, with every column an
@@ -51,16 +55,19 @@ class Archive:
             if self.pseudonymize:
                 df = pseudonymize_objects(df, topic)
             if self.persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                base = df.persist(StorageLevel.MEMORY_AND_DISK)
+                self._persisted[topic] = base
+                df = right_sized(base, base.count(), OBJECTS_PER_PARTITION)
             self._objects[topic] = df
         return self._objects[topic]
 
     def release(self, topic: str | None = None) -> None:
         """Drop persisted objects (of one type, or all)."""
         for name in [topic] if topic else list(self._objects):
-            df = self._objects.pop(name, None)
-            if df is not None:
-                df.unpersist()
+            self._objects.pop(name, None)
+            base = self._persisted.pop(name, None)
+            if base is not None:
+                base.unpersist()
 
     def kept(self, topic: str, columns: list[str] | None = None) -> DataFrame:
         cols = columns if columns is not None else TYPE_COLUMNS[topic]

@@ -93,15 +93,32 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def durable(df):
-    """Reliable checkpoint computed once: an eager checkpoint runs its plan
-    for a count and again to write the files unless the rows are cached, so
-    they are persisted for the duration of the write."""
+# Rows per partition once a result's size is known (narrow id tables).
+ROWS_PER_PARTITION = 1_000_000
+
+
+def right_sized(staged, rows: int, rows_per_partition: int = ROWS_PER_PARTITION):
+    """Narrow a persisted DataFrame to about one partition per
+    ``rows_per_partition`` rows (never widening it, never shuffling).
+
+    Adaptive execution does not resize what is cached or checkpointed, so a
+    small result would otherwise keep the full shuffle width in every later
+    stage."""
+    current = staged.rdd.getNumPartitions()
+    target = max(1, min(current, -(-rows // rows_per_partition)))
+    return staged.coalesce(target) if target < current else staged
+
+
+def durable(df, rows_per_partition: int = ROWS_PER_PARTITION):
+    """Reliable checkpoint computed once and right-sized: an eager checkpoint
+    runs its plan for a count and again to write the files unless the rows
+    are cached, so they are persisted for the duration of the write."""
     from pyspark import StorageLevel
 
     checkpoint_dir(df.sparkSession)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return staged.checkpoint()
+        rows = staged.count()
+        return right_sized(staged, rows, rows_per_partition).checkpoint()
     finally:
         staged.unpersist()
