@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagpress.llm import packing, phrase_index, quality_rules, token_counts, token_files
+from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, token_counts, token_files
 from dagpress.llm.tokens import vocabulary_path
 from dagpress.session import scratch_path
 
@@ -70,3 +70,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of near-duplicates of every document: five words, similarity 0.8."""
+    return jaccard_join.similar_documents(documents(spark, data_dir))
