@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, token_counts, token_files
+from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files
 from dagpress.llm.tokens import vocabulary_path
 from dagpress.session import scratch_path
 
@@ -75,3 +75,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of near-duplicates of every document: five words, similarity 0.8."""
     return jaccard_join.similar_documents(documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier documents."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return suffix_dedup.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
