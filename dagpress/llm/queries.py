@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files
+from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files, toxicity
 from dagpress.llm.tokens import vocabulary_path
 from dagpress.session import scratch_path
 
@@ -87,3 +87,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def held_out(parts: int):
+    """Whether a document is kept from training: a share of 1 / ``parts``, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of those not held out."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(5))
+    labels = labels.select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(toxicity.labelled_sample(docs, labels))
+    scored = docs.select("doc_id", held_out(5).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
