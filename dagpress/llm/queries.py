@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagpress.llm import jaccard_join, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files, toxicity
+from dagpress.llm import jaccard_join, maxent, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files, toxicity
 from dagpress.llm.tokens import vocabulary_path
 from dagpress.session import scratch_path
 
@@ -102,3 +102,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(toxicity.labelled_sample(docs, labels))
     scored = docs.select("doc_id", held_out(5).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = documents(spark, data_dir).withColumn("train", ~held_out(10))
+    return maxent.language_scores(docs, scratch_path(spark, "language-model"))
