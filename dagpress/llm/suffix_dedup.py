@@ -15,6 +15,7 @@ passage that a third of all documents share reaches its task once per batch.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from dagpress.llm.tokens import arrow_schema, by_bytes
+from dagpress.session import durable
 
 LENGTH = 50
 GRAM = 16
@@ -296,6 +298,18 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return texts.mapInArrow(deal, _STRETCHES).groupBy("bucket").applyInArrow(gather, _SPANS)
 
 
+def _settled(found: DataFrame) -> DataFrame:
+    """``found`` as a checkpoint, without the exchanges behind it.
+
+    Each phase moves the corpus once.  Spark deletes an exchange's files when the driver
+    collects the garbage that names it, which may not happen for long; asked for here, the
+    disks hold one phase at a time."""
+    kept = durable(found, rows_per_partition=10_000)
+    gc.collect()
+    found.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping or touching spans made one."""
     order = np.argsort(starts, kind="stable")
@@ -327,11 +341,13 @@ def remove_repeats(
         .groupBy("node")
         .agg(F.flatten(F.collect_list("places")).alias("places"))
         .join(first, "node")
+        .transform(_settled)
     )
     spans = (
         _repeated_spans(rows.join(shared, ["node", "id"]).select("node", "id", "text", "places"), length, buckets)
         .groupBy("node")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+        .transform(_settled)
     )
     known = first.join(spans, "node", "left").select(
         F.col("node").alias("_node"), F.col("id").alias("_first"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
