@@ -10,16 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REPLACEMENT_CHAR = "\ufffd"  # U+FFFD, what make_valid_utf8 substitutes
+# Valid UTF-8 sequences, each byte written as the ISO-8859-1 character of its value.
+UTF8_SEQUENCES = "|".join(
+    (
+        r"[\x00-\x7F]",
+        r"[\xC2-\xDF][\x80-\xBF]",
+        r"\xE0[\xA0-\xBF][\x80-\xBF]",
+        r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+        r"\xED[\x80-\x9F][\x80-\xBF]",
+        r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+        r"[\xF1-\xF3][\x80-\xBF]{3}",
+        r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+    )
+)
 
 
 def display_utf8(c: Column | str) -> Column:
-    """Bytes shown as UTF-8 text, invalid sequences shown as ``?``."""
+    """Bytes shown as UTF-8 text, each byte outside a valid sequence shown as ``?``."""
     b = F.col(c) if isinstance(c, str) else c
     s = b.cast("string")
-    return F.when(F.is_valid_utf8(s), s).otherwise(
-        F.translate(F.make_valid_utf8(s), REPLACEMENT_CHAR, "?")
-    )
+    marked = F.regexp_replace(F.decode(b, "ISO-8859-1"), rf"\G((?:{UTF8_SEQUENCES})*+)[\x80-\xFF]", "$1?")
+    return F.when(F.is_valid_utf8(s), s).otherwise(F.encode(marked, "ISO-8859-1").cast("string"))
 
 
 def ascii_lower(c: Column | str) -> Column:

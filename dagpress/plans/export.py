@@ -3,8 +3,9 @@
 ``export_dataset`` reads every requested log once through a frozen cut,
 repairs, masks and deduplicates the objects, and publishes the relational
 tables and the graph shards of each object type, then writes the manifest
-last.  A type whose outputs are all complete is skipped on a rerun; a partial
-one is rewritten.  Privileged mode replaces people by pseudonyms and writes
+last.  The cut and all options are stored before anything else is written: a
+rerun goes on with them, skipping complete types and rewriting partial ones,
+and one with other options is refused.  Privileged mode replaces people by pseudonyms and writes
 the person table under a separate root.
 """
 
@@ -27,7 +28,7 @@ from dagpress.operators.mask import apply_mask, mask_ids
 from dagpress.operators.tables import TABLE_BUILDERS
 from dagpress.plans.archive import Archive
 from dagpress.schemas import TABLE_SCHEMAS, TYPE_TABLES
-from dagpress.session import path_exists, scratch_path, use_utc
+from dagpress.session import path_exists, scratch_path, use_utc, write_marker
 from dagpress.sinks.orc import read_table, table_path, write_table
 from dagpress.sinks.people import write_people as write_people_table
 from dagpress.sources import journal as J
@@ -42,6 +43,7 @@ LARGEST_FIRST = [
     "release", "origin", "skipped_content",
 ]
 GRAPH_OUTPUTS = ("nodes", "edges")
+TYPES_WITH_REJECTS = ("origin_visit_status", "release", "snapshot")
 
 
 def check_formats(formats) -> list[str]:
@@ -114,15 +116,35 @@ def _write_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "gzip").text(path)
 
 
-def _outputs(root: str, topic: str, formats: list[str]) -> list[str]:
+def _outputs(root: str, topic: str, formats: list[str], exporters: dict, rejects_root: str | None) -> list[str]:
     paths = []
     if "orc" in formats:
         paths += [table_path(root, t) for t in TYPE_TABLES[topic]]
     if "edges" in formats:
         paths += [graph_path(root, kind, topic) for kind in GRAPH_OUTPUTS]
+        if rejects_root and topic in TYPES_WITH_REJECTS:
+            paths.append(f"{rejects_root.rstrip('/')}/{topic}")
+    paths += [f"{root.rstrip('/')}/{name}/{topic}" for name, handlers in exporters.items() if topic in handlers]
     return paths
 
 
+def _settle_plan(spark: SparkSession, root: str, options: dict, plan_cut: Callable[[], list]) -> list[list]:
+    """The cut of the export at ``root``: the stored one, or a new one that is stored first.
+
+    ValueError if the folder holds an export with other options, whose outputs would mix."""
+    path = f"{root.rstrip('/')}/meta/plan.json"
+    options = json.loads(json.dumps(options))
+    if path_exists(spark, path):
+        stored = json.loads(spark.read.text(path, wholetext=True).first()[0])
+        changed = sorted(k for k in options if stored["options"].get(k) != options[k])
+        if changed:
+            raise ValueError(f"{root} holds an export with other options: {', '.join(changed)}")
+        return stored["cut"]
+    cut = [list(row) for row in plan_cut()]
+    write_marker(spark, path, json.dumps({"options": options, "cut": cut}))
+    return cut
+
+
 def export_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -142,21 +164,40 @@ def export_dataset(
     Objects the graph cannot represent (a status without snapshot, a release
     without target, null, dangling or looping branches) stay in the tables and
     are left out of the graph; with ``rejects_root`` they are also written
-    there with their reason, apart from the public root."""
+    there with their reason, apart from the public root.
+
+    Raises ValueError if ``root`` holds an export with other options."""
     use_utc(spark)
     chosen = J.check_types(types)
     fmts = check_formats(formats)
     started = dt.datetime.now(dt.timezone.utc)
 
     journal = J.Journal(spark, data_dir)
-    cut_rows = J.plan_cut(J.all_messages(journal, chosen)).collect()
+    handlers_of = exporters or {}
+    options = {
+        "source": data_dir,
+        "object_types": chosen,
+        "formats": fmts,
+        "masked": masked,
+        "privileged": privileged,
+        "sensitive_root": sensitive_root,
+        "drop_pull_requests": drop_pull_requests,
+        "exporters": {name: sorted(handlers) for name, handlers in handlers_of.items()},
+        "rejects_root": rejects_root,
+    }
+    cut_rows = _settle_plan(
+        spark,
+        root,
+        options,
+        lambda: J.plan_cut(J.all_messages(journal, chosen)).select("topic", "log_partition", "lo", "hi").collect(),
+    )
     cut = spark.createDataFrame(cut_rows, "topic string, log_partition int, lo bigint, hi bigint")
     archive = Archive(
         spark, data_dir, masked=masked, cut=cut, persist=True, pseudonymize=privileged
     )
 
     def export_topic(topic: str) -> str | None:
-        outputs = _outputs(root, topic, fmts)
+        outputs = _outputs(root, topic, fmts, handlers_of, rejects_root)
         if outputs and all(path_exists(spark, f"{p}/_SUCCESS") for p in outputs):
             return None
         objects = archive.objects(topic)
@@ -178,7 +219,7 @@ def export_dataset(
                 path = f"{rejects_root.rstrip('/')}/{topic}"
                 rejects.write.mode("overwrite").parquet(path)
                 LOG.info("export: %s rejects of %s written to %s", topic, topic, path)
-        for name, handlers in (exporters or {}).items():
+        for name, handlers in handlers_of.items():
             handler = handlers.get(topic)
             if handler is not None:
                 handler(objects).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{topic}")
@@ -194,6 +235,7 @@ def export_dataset(
     exported = [t for t in chosen if t in done]
 
     if privileged and sensitive_root:
+        journal = J.Journal(spark, data_dir, cut=cut)
         masked_ids = mask_ids(journal.table("id_lists")) if masked else None
         revisions = apply_mask(journal.log("revision").select("id", "author", "committer"), "revision", masked_ids)
         releases = apply_mask(journal.log("release").select("id", "author"), "release", masked_ids)
@@ -208,7 +250,7 @@ def export_dataset(
         "object_types": chosen,
         "exported_now": exported,
         "offsets": [
-            {"topic": r.topic, "log_partition": r.log_partition, "lo": r.lo, "hi": r.hi} for r in cut_rows
+            dict(zip(("topic", "log_partition", "lo", "hi"), row)) for row in cut_rows
         ],
         "privileged": privileged,
         "tool": {"name": "dagpress", "version": dagpress.__version__},

@@ -160,3 +160,16 @@ def test_rejects_written_apart(spark, data_root, scratch_dir):
     got = spark.read.parquet(rejects + "/*").select("topic", "object_key", "branch_name", "reason")
     want = cleaning.split_rejects(spark, data_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_rerun_with_other_options_is_refused(spark, data_root, scratch_dir):
+    data_dir, root = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "guarded")
+    options = {"types": ["release"], "formats": ("orc",)}
+    first = export_dataset(spark, data_dir, root, **options)
+    again = export_dataset(spark, data_dir, root, **options)
+    assert again["offsets"] == first["offsets"] and again["exported_now"] == []
+    for other in ({"privileged": True}, {"masked": False}, {"exporters": {"own": {"release": lambda df: df}}}):
+        with pytest.raises(ValueError, match=next(iter(other))):
+            export_dataset(spark, data_dir, root, **options, **other)
+    with pytest.raises(ValueError, match="source"):
+        export_dataset(spark, os.path.join(data_root, "odd"), root, **options)
