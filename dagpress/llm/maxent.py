@@ -124,10 +124,8 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(len(batch)):
-            yield {
-                name: (column[i].values.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column[i].as_py())
-                for name, column in zip(batch.schema.names, batch.columns)
-            }
+            lists = {name: batch[name][i].values for name in batch.schema.names if name != "chunk"}
+            yield {k: v if k == "doc_ids" else v.to_numpy(zero_copy_only=False) for k, v in lists.items()}
 
 
 def _update(chunks: DataFrame, model: Model, step: int) -> None:
