@@ -28,7 +28,7 @@ CLASSES = 48
 REACH = 6  # words back
 STEPS = 6  # gradient updates; each learns from its own share of the training texts
 CHUNK_TOKENS = 2_000_000
-AT_ONCE = 32_768  # tokens scored together
+AT_ONCE = 4096  # tokens scored together; their class scores fit a processor's cache
 _END = b"\n"  # the end of a text; no word can be this
 
 _CHUNKS = """chunk long, doc_ids array<long>, train array<boolean>, lengths array<int>,
@@ -106,11 +106,12 @@ class Model:
         return [*self.skips, self.pairs]
 
     def log_classes(self, features: list[np.ndarray]) -> np.ndarray:
-        logits = self.bias[None, :].repeat(len(features[0]), 0)
+        logits = np.repeat(self.bias[None], len(features[0]), 0)
         for table, feature in zip(self.tables(), features):
-            logits += table[feature]
+            logits += table.take(feature, 0)
         logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+        return logits
 
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +136,8 @@ def _update(chunks: DataFrame, model: Model, step: int) -> None:
 
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, expected = ([np.zeros(s) for s in shapes] for _ in range(2))
-        unseen = np.float32(model.discount)
+        width, unseen = CLASSES + 1, np.float32(model.discount)
+        single = np.eye(width, dtype=np.float32)
         for row in _rows(batches):
             classes, counts, place, lengths = _tokens(row)
             low, high = (len(lengths) * (step + i) // STEPS for i in (0, 1))
@@ -148,15 +150,19 @@ def _update(chunks: DataFrame, model: Model, step: int) -> None:
                 own = [f[at] for f in features]
                 p = np.exp(model.log_classes(own))
                 new = unseen / counts[at]
-                target = np.zeros_like(p)
-                target[np.arange(len(at)), classes[at]] = 1 - new
-                target[:, CLASSES] = new
                 for i, feature in enumerate(own):
-                    order = np.argsort(feature, kind="stable")
-                    values, first = np.unique(feature[order], return_index=True)
-                    seen[i][values] += np.add.reduceat(target[order], first)
-                    expected[i][values] += np.add.reduceat(p[order], first)
-                seen[-1] += target.sum(0)
+                    size = len(seen[i])
+                    own_class = np.bincount(feature * width + classes[at], 1 - new, size * width)
+                    seen[i] += own_class.reshape(size, width)
+                    seen[i][:, CLASSES] += np.bincount(feature, new, size)
+                    if size == width:
+                        expected[i] += single[feature].T @ p
+                    else:
+                        order = np.argsort(feature, kind="stable")
+                        values, first = np.unique(feature[order], return_index=True)
+                        expected[i][values] += np.add.reduceat(p[order], first)
+                seen[-1][:CLASSES] += np.bincount(classes[at], 1 - new, CLASSES)
+                seen[-1][CLASSES] += new.sum()
                 expected[-1] += p.sum(0)
         seen, expected = (np.concatenate([x.ravel() for x in part]) for part in (seen, expected))
         used = np.flatnonzero(expected)
