@@ -298,16 +298,14 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return texts.mapInArrow(deal, _STRETCHES).groupBy("bucket").applyInArrow(gather, _SPANS)
 
 
-def _settled(found: DataFrame) -> DataFrame:
-    """``found`` as a checkpoint, without the exchanges behind it.
+def _release(spark) -> None:
+    """Let Spark delete the exchange files of results that nothing names any more.
 
     Each phase moves the corpus once.  Spark deletes an exchange's files when the driver
-    collects the garbage that names it, which may not happen for long; asked for here, the
-    disks hold one phase at a time."""
-    kept = durable(found, rows_per_partition=10_000)
+    collects its garbage, which may not happen for long; asked for between phases, the disks
+    hold one phase at a time."""
     gc.collect()
-    found.sparkSession.sparkContext._jvm.System.gc()
-    return kept
+    spark.sparkContext._jvm.System.gc()
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -341,14 +339,16 @@ def remove_repeats(
         .groupBy("node")
         .agg(F.flatten(F.collect_list("places")).alias("places"))
         .join(first, "node")
-        .transform(_settled)
+        .transform(durable, rows_per_partition=10_000)
     )
+    _release(spark)
     spans = (
         _repeated_spans(rows.join(shared, ["node", "id"]).select("node", "id", "text", "places"), length, buckets)
         .groupBy("node")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-        .transform(_settled)
+        .transform(durable, rows_per_partition=10_000)
     )
+    _release(spark)
     known = first.join(spans, "node", "left").select(
         F.col("node").alias("_node"), F.col("id").alias("_first"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
     )
