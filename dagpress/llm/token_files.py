@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dagpress.llm import rans
 from dagpress.llm.tokens import arrow_schema, by_bytes, load
 
-SEGMENT_TOKENS = 1 << 22
+SEGMENT_TOKENS = 1 << 21
 
 _SEGMENTS = """shard int, segment int, start long, n_tokens long, doc_ids array<long>,
 lengths array<long>, table binary, blocks array<struct<n_tokens:long, crc32:long,

@@ -17,7 +17,7 @@ from itertools import filterfalse
 import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
-MEMO_WORDS = 500_000  # in each of two generations, about 200 MB per worker
+MEMO_WORDS = 300_000  # in each of two generations, about 130 MB per worker
 _CLOSING = ".,!?;:"
 _LATIN = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+").fullmatch
 _MARK = "\x01"  # separates words that are encoded together
@@ -152,7 +152,7 @@ class Vocabulary:
                     self._memo[word] = np.array(own, "<u4").tobytes()
 
 
-def by_bytes(texts: list[str | None], limit: int = 4_000_000):
+def by_bytes(texts: list[str | None], limit: int = 2_000_000):
     """Runs (start, end) of consecutive texts of about ``limit`` characters each."""
     start = size = 0
     for i, text in enumerate(texts):
