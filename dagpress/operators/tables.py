@@ -36,16 +36,17 @@ def snapshot_table(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 def snapshot_branch_table(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null branch; aliases unresolved (target = hex of the
     target branch name)."""
-    return (
-        snapshots.select("id", *carry, F.inline("branches"))
-        .where(F.col("target_type").isNotNull())
-        .select(
-            lower_hex("id").alias("snapshot_id"),
-            "name",
-            lower_hex("target").alias("target"),
-            "target_type",
-            *carry,
-        )
+    return branch_rows(snapshots.select("id", *carry, F.inline("branches")), carry)
+
+
+def branch_rows(branches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The branch table's rows from one row per branch (id, name, target, target_type)."""
+    return branches.where(F.col("target_type").isNotNull()).select(
+        lower_hex("id").alias("snapshot_id"),
+        "name",
+        lower_hex("target").alias("target"),
+        "target_type",
+        *carry,
     )
 
 

@@ -77,7 +77,10 @@ class Archive:
 
     # -- repaired objects -------------------------------------------------
     def valid_directories(self, columns: list[str] | None = None) -> DataFrame:
-        return drop_invalid_directories(self.kept("directory", columns or ["id", "entries"]))
+        columns = columns or ["id", "entries"]
+        read = list(dict.fromkeys([*columns, "entries"]))  # validity depends on the entries
+        valid = drop_invalid_directories(self.kept("directory", read))
+        return valid.select("msg_key", "log_partition", "log_offset", *columns)
 
     def entries(self) -> DataFrame:
         """Repaired entries of valid directories, ``id`` still binary."""

@@ -25,7 +25,7 @@ from dagpress.operators import graph as G
 from dagpress.operators import privacy as Pr
 from dagpress.operators.branches import remove_pull_requests, snapshot_edges
 from dagpress.operators.mask import apply_mask, mask_ids
-from dagpress.operators.tables import TABLE_BUILDERS
+from dagpress.operators.tables import TABLE_BUILDERS, branch_rows
 from dagpress.plans.archive import Archive
 from dagpress.schemas import TABLE_SCHEMAS, TYPE_TABLES
 from dagpress.session import path_exists, scratch_path, use_utc, write_marker
@@ -164,7 +164,8 @@ def export_dataset(
     Objects the graph cannot represent (a status without snapshot, a release
     without target, null, dangling or looping branches) stay in the tables and
     are left out of the graph; with ``rejects_root`` they are also written
-    there with their reason, apart from the public root.
+    there with their reason, apart from the public root.  ``drop_pull_requests``
+    leaves pull and merge requests out of the branch table and the graph.
 
     Raises ValueError if ``root`` holds an export with other options."""
     use_utc(spark)
@@ -204,7 +205,11 @@ def export_dataset(
         if "orc" in fmts:
             for table in TYPE_TABLES[topic]:
                 _, build = TABLE_BUILDERS[table]
-                write_table(build(objects), root, table)
+                if drop_pull_requests and table == "snapshot_branch":
+                    rows = branch_rows(remove_pull_requests(archive.resolved_branches()))
+                else:
+                    rows = build(objects)
+                write_table(rows, root, table)
         if "edges" in fmts:
             nodes, edges = _topic_graph(archive, topic, drop_pull_requests)
             if nodes is None:

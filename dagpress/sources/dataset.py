@@ -68,10 +68,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def run_sql(spark: SparkSession, database: str | None, text: str, out: str | None = None) -> DataFrame:
     """Run one SQL statement (in ``database`` when given); with ``out`` the
-    result is also written there as CSV with a header."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    result = spark.sql(text)
+    result is also written there as CSV with a header.  The session's current
+    database stays as it was."""
+    before = spark.catalog.currentDatabase()
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        result = spark.sql(text)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
     if out:
         csv_ready(result).write.mode("overwrite").option("header", True).csv(out)
     return result
@@ -97,8 +102,18 @@ def visits_of_origin(spark: SparkSession, root: str, url: str) -> DataFrame:
 
 
 def children_of(spark: SparkSession, root: str, hex_ids: list[str]) -> DataFrame:
-    """Direct children of directories, revisions and snapshots, by hex id:
-    ``(parent, child, kind)``."""
+    """Direct children of directories, revisions, releases and snapshots, by hex id:
+    ``(parent, child, kind)``.
+
+    A branch that is an alias gives the object its chain of aliases ends at;
+    dangling and looping aliases give nothing.  A dataset exported without
+    releases is searched without them."""
+    from dagpress.operators.branches import resolve_aliases
+    from dagpress.session import path_exists
+    from dagpress.sinks.orc import table_path
+
+    branches = lookup(spark, root, "snapshot_branch", "snapshot_id", hex_ids).withColumn("target", F.unhex("target"))
+    resolved = resolve_aliases(branches, ["snapshot_id"]).where(F.col("final_target").isNotNull())
     parts = [
         lookup(spark, root, "directory_entry", "directory_id", hex_ids).select(
             F.col("directory_id").alias("parent"), F.col("target").alias("child"), F.col("type").alias("kind")
@@ -109,10 +124,17 @@ def children_of(spark: SparkSession, root: str, hex_ids: list[str]) -> DataFrame
         lookup(spark, root, "revision", "id", hex_ids).select(
             F.col("id").alias("parent"), F.col("directory").alias("child"), F.lit("dir").alias("kind")
         ),
-        lookup(spark, root, "snapshot_branch", "snapshot_id", hex_ids).select(
-            F.col("snapshot_id").alias("parent"), F.col("target").alias("child"), F.col("target_type").alias("kind")
+        resolved.select(
+            F.col("snapshot_id").alias("parent"),
+            F.lower(F.hex("final_target")).alias("child"),
+            F.col("final_target_type").alias("kind"),
         ),
     ]
+    if path_exists(spark, table_path(root, "release")):
+        releases = lookup(spark, root, "release", "id", hex_ids).where(F.col("target").isNotNull())
+        parts.append(
+            releases.select(F.col("id").alias("parent"), F.col("target").alias("child"), F.col("target_type").alias("kind"))
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -173,3 +173,55 @@ def test_a_rerun_with_other_options_is_refused(spark, data_root, scratch_dir):
             export_dataset(spark, data_dir, root, **options, **other)
     with pytest.raises(ValueError, match="source"):
         export_dataset(spark, os.path.join(data_root, "odd"), root, **options)
+
+
+def _final_branches(branches):
+    """(name, target, target_type) that each branch leads to, None where it leads nowhere."""
+    by_name = {b.name: b for b in branches}
+    found = {}
+    for branch in branches:
+        at, seen = branch, set()
+        while at is not None and at.target_type == "alias" and at.name not in seen:
+            seen.add(at.name)
+            at = by_name.get(at.target)
+        found[branch.name] = None if at is None or at.target_type in (None, "alias") else at
+    return found
+
+
+def test_pull_requests_leave_table_and_graph_and_children_follow_aliases(spark, data_root, scratch_dir):
+    from dagpress.sources.dataset import children_of
+
+    data_dir = os.path.join(data_root, "odd")
+    snapshots = Archive(spark, data_dir, masked=True).kept("snapshot", ["id", "branches"]).collect()
+    refs = (b"refs/heads", b"refs/tags")
+    kept, aliased = set(), None
+    for row in snapshots:
+        final = _final_branches(row.branches or [])
+        for branch in row.branches or []:
+            end = final[branch.name]
+            pull = end is not None and end.name.startswith(b"refs/") and not end.name.startswith(refs)
+            if branch.target_type is not None and not pull:
+                kept.add((row.id.hex(), bytes(branch.name)))
+            if branch.target_type == "alias" and end is not None and not pull:
+                aliased = row
+    root = os.path.join(scratch_dir, "export")
+    export_dataset(spark, data_dir, root, types=["snapshot", "release", "revision", "directory"], drop_pull_requests=True)
+    table = spark.read.orc(os.path.join(root, "orc", "snapshot_branch"))
+    assert {(r.snapshot_id, bytes(r.name)) for r in table.collect()} == kept
+
+    labels = {bytes(b.name) for b in aliased.branches}
+    ends = _final_branches(aliased.branches)
+    wanted = {
+        bytes(ends[n].target).hex() for n in labels if ends[n] is not None and (aliased.id.hex(), n) in kept
+    }
+    assert {r.child for r in children_of(spark, root, [aliased.id.hex()]).collect()} == wanted
+
+    release = spark.read.orc(os.path.join(root, "orc", "release")).where("target is not null").first()
+    assert [(r.child, r.kind) for r in children_of(spark, root, [release.id]).distinct().collect()] == [
+        (release.target, release.target_type)
+    ]
+
+
+def test_valid_directories_without_their_entries(spark, data_root):
+    archive = Archive(spark, os.path.join(data_root, "odd"))
+    assert archive.valid_directories(["id"]).count() == archive.valid_directories().count()
