@@ -44,6 +44,15 @@ def test_language_model(spark, scratch_dir):
     assert maxent.language_scores(docs.limit(0), os.path.join(scratch_dir, "none")).count() == 0
 
 
+def test_context_tells_words_of_a_class_apart(spark, scratch_dir):
+    ends = ("eat an apple", "read a maple", "eat an maple", "read a apple")
+    assert maxent.class_of(b"apple") == maxent.class_of(b"maple")
+    rows = [(i, f"{prose(i, 5)} {ends[i % 2]}", True) for i in range(600)] + [(1000 + i, end, False) for i, end in enumerate(ends)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    score = {r.doc_id: r.score for r in maxent.language_scores(docs, os.path.join(scratch_dir, "lm")).where("held_out").collect()}
+    assert score[1000] > score[1002] + 0.1 and score[1001] > score[1003] + 0.1
+
+
 def test_captures_survive_the_archive(spark, scratch_dir):
     rows = [
         ("metadata", "m1", "q1", None, "k: v\r\n\r\nWARC/1.1\r\n"), ("request", "q1", "r1", "GET / HTTP/1.1", None),
