@@ -36,6 +36,21 @@ def payload_columns(topic: str) -> list[str]:
     return [f.name for f in _parse_datatype_string(payload_schema(topic)).fields]
 
 
+def decode_journal(raw: DataFrame) -> DataFrame:
+    """Every message of ``raw`` with its topic, key, partition, offset and typed object.
+
+    The object is in the column named after the topic; the other topics' columns are null,
+    and all are for a topic that has no schema."""
+    message = ["topic", "msg_key", "log_partition", "log_offset"]
+    value = F.col("value").cast("string")
+    decoded = raw.select(
+        *message, *(F.when(F.col("topic") == t, F.from_json(value, payload_schema(t))).alias(t) for t in TOPIC_LOGS)
+    )
+    return decoded.withColumns(
+        {t: F.col(t).withField("date", F.timestamp_micros(f"{t}.date")) for t in ("origin_visit", "origin_visit_status")}
+    )
+
+
 def decode_payloads(raw: DataFrame, topic: str) -> DataFrame:
     """Typed objects of ``topic`` with their key, partition and offset."""
     decoded = raw.where(F.col("topic") == topic).select(

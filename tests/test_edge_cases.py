@@ -238,3 +238,25 @@ def test_compaction_refuses_mixed_schemas(spark, scratch_dir):
     with pytest.raises(ValueError):
         compact_orc(spark, folder, os.path.join(scratch_dir, "out"), 1)
     assert not os.path.exists(os.path.join(scratch_dir, "out"))
+
+
+def test_messages_of_all_topics_are_decoded(spark):
+    from dagpress.schemas import TOPIC_LOGS
+    from dagpress.sources.payloads import decode_journal
+
+    # Made-up payloads, one per topic and one of a topic without a schema.
+    values = {t: '{"id": "AQI=", "raw_manifest": "Aw=="}' for t in TOPIC_LOGS} | {
+        "origin": '{"url": "http://a/"}', "origin_visit": '{"visit": 2, "date": 1500000}',
+        "content": '{"length": 7}', "skipped_content": '{"reason": "large"}', "other": "{}",
+    }
+    rows = [(t, 3, i, bytearray(b"k"), bytearray(v.encode())) for i, (t, v) in enumerate(values.items())]
+    raw = spark.createDataFrame(rows, "topic string, log_partition int, log_offset long, msg_key binary, value binary")
+    found = {r.topic: r for r in decode_journal(raw).collect()}
+    assert [(t, found[t].log_partition, found[t].log_offset, bytes(found[t].msg_key)) for t in values] == [
+        (t, 3, i, b"k") for i, t in enumerate(values)
+    ]
+    for topic, row in found.items():
+        assert [t for t in TOPIC_LOGS if row[t] is not None] == [t for t in TOPIC_LOGS if t == topic]
+    assert found["origin"].origin.url == "http://a/" and found["content"].content.length == 7
+    assert found["origin_visit"].origin_visit.date.microsecond == 500000
+    assert bytes(found["snapshot"].snapshot.id) == b"\x01\x02" and found["skipped_content"].skipped_content.reason == "large"
