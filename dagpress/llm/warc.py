@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dagpress.llm.tokens import arrow_schema
+from dagpress.operators.traversal import connected_components
+from dagpress.session import durable
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
-RECORD = """record_type string, record_id string, concurrent_to string, refers_to string,
+RECORD = """record_type string, record_id string, concurrent_to array<string>, refers_to string,
 target_uri string, content_type string, payload_digest string, http_head string, payload binary"""
 
 
@@ -71,7 +73,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         header("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
         header("WARC-Date", date),
         header("WARC-Target-URI", F.regexp_replace("target_uri", "[\r\n]", "")),
-        header("WARC-Concurrent-To", F.concat(F.lit("<"), "concurrent_to", F.lit(">"))),
+        F.coalesce(F.array_join(F.transform("concurrent_to", lambda c: header("WARC-Concurrent-To", F.concat(F.lit("<"), c, F.lit(">")))), ""), F.lit("")),
         header("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         header("Content-Type", F.col("content_type")),
@@ -95,10 +97,12 @@ def parse_records(data: bytes) -> Iterator[dict]:
         end = data.find(b"\r\n\r\n", at)
         if not data.startswith(b"WARC/", at) or end < 0:
             raise ValueError(f"no WARC record at byte {at}")
-        fields = {}
+        fields, concurrent = {}, []
         for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:]:
             name, _, value = line.partition(":")
             fields[name.lower()] = value.strip()
+            if name.lower() == "warc-concurrent-to":  # the one header that may be repeated
+                concurrent.append(value.strip().strip("<>"))
         start = end + 4
         at = start + int(fields["content-length"])
         if at > len(data):
@@ -113,7 +117,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
         yield {
             "record_type": fields.get("warc-type"),
             "record_id": bare("warc-record-id"),
-            "concurrent_to": bare("warc-concurrent-to"),
+            "concurrent_to": concurrent or None,
             "refers_to": bare("warc-refers-to"),
             "target_uri": bare("warc-target-uri"),
             "content_type": kind or None,
@@ -155,31 +159,28 @@ def read_warc(spark: SparkSession, path: str, batch_bytes: int = 8_000_000) -> D
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id``, ``response``, ``request``, ``metadata``.
-
-    ``response`` is the response or revisit record.  Requests and metadata name it in
-    ``concurrent_to``, or name each other: metadata that names a request belongs to that
-    request's capture.  Of several requests or metadata records the one with the smallest
-    record id stays; missing ones are null.  Each struct holds all columns of ``records``,
-    so leave out payloads that aren't needed before calling this."""
+    """One nested row per capture: ``capture_id``, ``response``, ``requests``, ``metadata``.
+
+    Records belong together where either names the other in ``concurrent_to``, also by way
+    of further records.  ``response`` is the response or revisit record, and ``capture_id``
+    its id; ``requests`` and ``metadata`` are arrays of all such records.  Where several
+    responses belong together, each has a row with the same arrays.  Without any,
+    ``response`` is null and the smallest record id names the capture.  Each struct holds
+    all columns of ``records``, so leave out payloads that aren't needed before calling this."""
+    links = records.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b")).where("a IS NOT NULL")
+    links = durable(links)
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    groups = connected_components(links, nodes)
     whole = F.struct(*records.columns)
-    responses = records.where(F.col("record_type").isin("response", "revisit")).select(
-        F.col("record_id").alias("capture_id"), whole.alias("response")
-    )
-    linked = records.where(F.col("record_type").isin("request", "metadata")).select(
-        "record_id", "record_type", F.col("concurrent_to").alias("names"), whole.alias("record")
-    )
-    requests = linked.where("record_type = 'request'").select(
-        F.col("record_id").alias("via"), F.col("names").alias("request_names")
-    )
-    resolved = linked.join(requests, linked["names"] == requests["via"], "left").select(
-        F.coalesce("request_names", "names").alias("capture_id"), "record_id", "record_type", "record"
-    )
-    parts = resolved.groupBy("capture_id").agg(
-        *(
-            F.min_by(F.when(F.col("record_type") == kind, F.col("record")),
-                     F.when(F.col("record_type") == kind, F.col("record_id"))).alias(kind)
-            for kind in ("request", "metadata")
+    of_type = lambda *kinds: F.sort_array(F.collect_list(F.when(F.col("record_type").isin(*kinds), whole)))
+    return (
+        records.where(F.col("record_type").isin("response", "revisit", "request", "metadata"))
+        .join(groups, F.col("record_id") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "record_id").alias("group"))
+        .agg(
+            F.min("record_id").alias("first_id"), of_type("response", "revisit").alias("responses"),
+            of_type("request").alias("requests"), of_type("metadata").alias("metadata"),
         )
+        .select("first_id", F.explode_outer("responses").alias("response"), "requests", "metadata")
+        .select(F.coalesce("response.record_id", "first_id").alias("capture_id"), "response", "requests", "metadata")
     )
-    return responses.join(parts, "capture_id", "left").select("capture_id", "response", "request", "metadata")

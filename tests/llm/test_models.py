@@ -60,19 +60,35 @@ def test_captures_survive_the_archive(spark, scratch_dir):
     ]
     kinds = {"metadata": "application/warc-fields", "request": "application/http", "response": "application/http"}
     records = spark.createDataFrame(
-        [(a, b, c, None, "http://x/", kinds[a], None, d, (e or "").encode()) for a, b, c, d, e in rows], warc.RECORD
+        [(a, b, c and [c], None, "http://x/", kinds[a], None, d, (e or "").encode()) for a, b, c, d, e in rows], warc.RECORD
     )
     path = os.path.join(scratch_dir, "warc")
     warc.write_warc(records, path)
     found = {r.capture_id: r for r in warc.assemble_captures(warc.read_warc(spark, path)).collect()}
     assert set(found) == {"r1", "r2"}
     assert bytes(found["r1"].response.payload).decode() == rows[2][4]
-    assert found["r1"].request.http_head == "GET / HTTP/1.1" and bytes(found["r1"].metadata.payload).decode() == rows[0][4]
-    assert found["r2"].request is None and found["r2"].metadata is None
+    (request,), (metadata,) = found["r1"].requests, found["r1"].metadata
+    assert request.http_head == "GET / HTTP/1.1" and bytes(metadata.payload).decode() == rows[0][4]
+    assert found["r2"].requests == [] and found["r2"].metadata == []
     with pytest.raises(ValueError):
         list(warc.parse_records(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nshort"))
 
 
+def test_captures_keep_all_records_whichever_names_the_other(spark, scratch_dir):
+    rows = [
+        ("response", "r1", ["q1", "m2"]), ("request", "q1", None), ("metadata", "m1", ["q1"]), ("metadata", "m2", None),
+        ("request", "q2", ["r1"]), ("request", "q3", None), ("metadata", "m3", ["q3"]), ("response", "r4", None),
+    ]
+    records = spark.createDataFrame([(*row, *[None] * 6) for row in rows], warc.RECORD)
+    path = os.path.join(scratch_dir, "warc")
+    warc.write_warc(records, path)
+    found = {
+        r.capture_id: (r.response and r.response.record_id, [q.record_id for q in r.requests], [m.record_id for m in r.metadata])
+        for r in warc.assemble_captures(warc.read_warc(spark, path)).collect()
+    }
+    assert found == {"r1": ("r1", ["q1", "q2"], ["m1", "m2"]), "m3": (None, ["q3"], ["m3"]), "r4": ("r4", [], [])}
+
+
 def test_equal_payloads_name_the_first(spark):
     rows = [(3, "a", 1), (1, "a", 1), (2, "b", 1), (4, "", 0), (5, "", 0)]
     marked = warc.mark_revisits(spark.createDataFrame(rows, "id long, digest string, size int"), "id", "digest", "size", 1)
