@@ -13,7 +13,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from dagpress.session import list_files
+from dagpress.session import _hadoop_path, list_files
+
+FILE_BYTES = 512 * 1024 * 1024
 
 
 def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,9 +39,19 @@ def input_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return paths.repartition(parallelism).mapInPandas(_footer_schemas, "path string, schema string")
 
 
-def compact_orc(spark: SparkSession, folder: str, out: str, files: int = 1) -> str:
+def file_count(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> int:
+    """How many files of about ``file_bytes`` the table at ``folder`` fills."""
+    fs, path = _hadoop_path(spark, folder)
+    return max(1, -(-fs.getContentSummary(path).getLength() // file_bytes))
+
+
+def compact_orc(spark: SparkSession, folder: str, out: str, files: int | None = None) -> str:
     """Rewrite the table at ``folder`` into at most ``files`` files at ``out``,
-    keeping every row (duplicates included).  Raises if schemas differ."""
+    keeping every row (duplicates included).  Raises if schemas differ.
+
+    One task writes each file, so by default their number follows the table's size."""
+    if files is None:
+        files = file_count(spark, folder)
     if files < 1:
         raise ValueError("files must be at least 1")
     schemas = input_schemas(spark, folder).select("schema").distinct().limit(2).collect()

@@ -260,3 +260,15 @@ def test_messages_of_all_topics_are_decoded(spark):
     assert found["origin"].origin.url == "http://a/" and found["content"].content.length == 7
     assert found["origin_visit"].origin_visit.date.microsecond == 500000
     assert bytes(found["snapshot"].snapshot.id) == b"\x01\x02" and found["skipped_content"].skipped_content.reason == "large"
+
+
+def test_compacted_files_follow_the_size_of_the_table(spark, scratch_dir, monkeypatch):
+    from dagpress.session import list_files
+    from dagpress.sinks import compact
+
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    spark.range(20_000).selectExpr("sha2(string(id), 256) AS id").repartition(8).write.orc(folder)
+    size = sum(os.path.getsize(f.removeprefix("file:")) for f in list_files(spark, folder))
+    monkeypatch.setattr(compact.file_count, "__defaults__", (size // 3 + 1,))
+    compact_orc(spark, folder, out)
+    assert len(list_files(spark, out, ".orc")) == 3 and spark.read.orc(out).distinct().count() == 20_000
