@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagpress.llm import jaccard_join, maxent, packing, phrase_index, quality_rules, suffix_dedup, token_counts, token_files, toxicity
+from dagpress.llm import (
+    jaccard_join,
+    license_scan,
+    maxent,
+    packing,
+    phrase_index,
+    quality_rules,
+    ranked_search,
+    suffix_dedup,
+    token_alignment,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from dagpress.llm.tokens import vocabulary_path
 from dagpress.session import scratch_path
 
@@ -108,3 +121,35 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     docs = documents(spark, data_dir).withColumn("train", ~held_out(10))
     return maxent.language_scores(docs, scratch_path(spark, "language-model"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names them."""
+    found = license_scan.scan_licenses(documents(spark, data_dir), license_scan.license_templates(spark))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("licenses.places").alias("n_base"),
+        "licenses.first_word",
+        "licenses.last_word",
+        F.array_join("licenses.phrase_labels", ",").alias("base_labels"),
+        F.array_join("licenses.labels", ",").alias("labels"),
+        "licenses.score",
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by weighted terms."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return ranked_search.search(documents(spark, data_dir), items, scratch_path(spark, "signatures"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    aligned = token_alignment.align(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", groups).drop("groups")
+    return token_alignment.with_link_scores(aligned, scratch_path(spark, "token-links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
