@@ -136,6 +136,9 @@ def weighted_terms(queries: DataFrame, index: DataFrame, item_id: str, text: str
     return weighted, n_docs, n_terms
 
 
+DOCS_AT_ONCE = 128  # whose scores are summed together
+
+
 def term_scores(counts: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The part of a score that a term's count gives, before its weight; 0 for none."""
     return 1_000_000_000 * counts // (1000 * counts + 20 * m)
@@ -150,6 +153,10 @@ class _Best:
         self.floors = np.zeros(len(items), np.int64)  # lowest score kept, once there are k
         self.last = np.full(len(items), _LAST)  # and its document
 
+    def scores(self, counts: np.ndarray, m: np.ndarray) -> np.ndarray:
+        """Weighted sums per query and document; doubles hold them exactly."""
+        return (self.weights @ term_scores(counts.astype(np.int64), m).astype(np.float64)).astype(np.int64)
+
     def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         ids, scores = (np.concatenate(pair) for pair in zip(self.found[query], (ids[scores > 0], scores[scores > 0])))
         best = np.lexsort((ids, -scores))[: self.k]
@@ -169,7 +176,7 @@ def _search_block(block: dict, terms: np.ndarray, best: _Best, n_docs: int, n_te
     row_bytes = -(-len(ids) // 8)
     slices = np.frombuffer(block["slices"], np.uint8).reshape(-1, row_bytes)
     # The largest count that the signatures allow for each term and document.
-    most = np.zeros((len(terms), len(ids)), np.int64)
+    most = np.zeros((len(terms), len(ids)), np.int32)
     alive, present = np.arange(len(terms)), None
     for level in range(block["levels"] + 1):
         a, b, c = bits_of(terms[alive], level, len(slices))
@@ -182,7 +189,9 @@ def _search_block(block: dict, terms: np.ndarray, best: _Best, n_docs: int, n_te
         at = np.unpackbits(present[some], axis=1, count=len(ids)).astype(bool)
         top = (2 << level) - 1 if level < LEVELS else np.iinfo(np.int32).max
         most[alive] = np.where(at, top, most[alive])
-    bounds = (best.weights @ term_scores(most, m).astype(np.float64)).astype(np.int64)
+    parts = [slice(i, i + DOCS_AT_ONCE) for i in range(0, len(ids), DOCS_AT_ONCE)]
+    bounds = np.concatenate([best.scores(most[:, part], m[part]) for part in parts], axis=1)
+    del most, present, maybe
 
     ends = np.array(block["ends"])
     starts = np.concatenate([[0], ends[:-1]])
@@ -191,14 +200,14 @@ def _search_block(block: dict, terms: np.ndarray, best: _Best, n_docs: int, n_te
     def score(wanted: np.ndarray) -> None:
         """Score the documents of each query (rows of ``wanted``) exactly."""
         docs = np.flatnonzero(wanted.any(axis=0))
-        for some in np.array_split(docs, -(-len(docs) // 256)) if len(docs) else []:
-            counts = np.zeros((len(terms), len(some)), np.int64)
+        for some in np.array_split(docs, -(-len(docs) // DOCS_AT_ONCE)) if len(docs) else []:
+            counts = np.zeros((len(terms), len(some)), np.int32)
             for i, doc in enumerate(some):
                 own = all_terms[starts[doc] : ends[doc]]
                 at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
                 same = terms[at] == own
                 counts[at[same], i] = all_counts[starts[doc] : ends[doc]][same]
-            scores = (best.weights @ term_scores(counts, m[some]).astype(np.float64)).astype(np.int64)
+            scores = best.scores(counts, m[some])
             for query in np.flatnonzero(wanted[:, some].any(axis=1)):
                 mine = wanted[query, some]
                 best.add(query, ids[some[mine]], scores[query, mine])
