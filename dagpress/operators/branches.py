@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagpress.functions.ids import lower_hex, object_id, target_node_type
+from dagpress.operators.joins import each_side
 from dagpress.session import right_sized
 
 RESOLVED, DANGLING, CYCLE, PENDING = "resolved", "dangling", "cycle", "pending"
@@ -172,3 +173,43 @@ def branch_rejects(resolved: DataFrame) -> DataFrame:
         F.col("name").alias("branch_name"),
         reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+def branch_changes(snapshots: DataFrame, pairs: DataFrame, parents: DataFrame) -> DataFrame:
+    """``(old, new, name, change, old_target, new_target)``: branches that differ between the
+    snapshots of each distinct pair (old, new).
+
+    A branch is created or deleted when one side lacks it, advanced when both targets are
+    revisions and the new one leads to the old one through ``parents`` (src, dst), and
+    otherwise rewritten.  Null branches are missing; aliases are left out."""
+    from dagpress.operators.traversal import ancestors_among
+    from dagpress.session import durable
+
+    plain = (
+        snapshots.dropDuplicates(["id"])
+        .select(F.col("id").alias("snapshot"), F.inline("branches"))
+        .where(F.col("target").isNotNull() & (F.col("target_type") != "alias"))
+        .select("snapshot", "name", F.struct("target", "target_type").alias("to"))
+    )
+    changed = (
+        each_side(pairs.distinct(), "snapshot")
+        .join(plain, "snapshot")
+        .groupBy("old", "new", "name")
+        .agg(F.max(F.when(F.col("before"), F.col("to"))).alias("a"), F.max(F.when(~F.col("before"), F.col("to"))).alias("b"))
+        .where(~F.col("a").eqNullSafe(F.col("b")))
+        .transform(durable)
+    )
+    moved = changed.where("a.target_type = 'revision' and b.target_type = 'revision'")
+    advanced = ancestors_among(parents, moved.select(F.col("b.target").alias("new"), F.col("a.target").alias("old")))
+    advanced = advanced.select(F.struct("old", "new").alias("move"), F.lit(True).alias("advanced"))
+    both_revisions = (F.col("a.target_type") == "revision") & (F.col("b.target_type") == "revision")
+    move = F.when(both_revisions, F.struct(F.col("a.target").alias("old"), F.col("b.target").alias("new")))
+    change = (
+        F.when(F.col("a").isNull(), "created")
+        .when(F.col("b").isNull(), "deleted")
+        .when(F.col("advanced"), "advanced")
+        .otherwise("rewritten")
+    )
+    return changed.withColumn("move", move).join(advanced, "move", "left").select(
+        "old", "new", "name", change.alias("change"), F.col("a.target").alias("old_target"), F.col("b.target").alias("new_target")
+    )

@@ -16,3 +16,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     partition), where the count is cheap."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def each_side(pairs: DataFrame, name: str) -> DataFrame:
+    """``(old, new, name, before)``: two rows for each pair (old, new), with its old side
+    (``before``) and its new one in column ``name``."""
+    side = lambda value, before: F.struct(F.col(value).alias(name), F.lit(before).alias("before"))
+    return pairs.select("old", "new", F.inline(F.array(side("old", True), side("new", False))))

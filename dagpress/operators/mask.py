@@ -60,3 +60,19 @@ def apply_mask(objects: DataFrame, topic: str, masked: DataFrame | None) -> Data
 def masked_objects(objects: DataFrame, topic: str, masked: DataFrame) -> DataFrame:
     """The objects of ``topic`` that the mask removes."""
     return objects.join(masked, topic_object_id(topic) == masked["_masked_id"], "left_semi")
+
+
+def masked_only(adj: DataFrame, origins: DataFrame, masked: DataFrame) -> DataFrame:
+    """``node_id`` of everything that a masked origin leads to and no other origin does,
+    masked origins included.
+
+    One search for all origins: public ones send out 0, masked ones 1, and each node keeps
+    the smallest, so it is visited again only if it turns out to be public."""
+    from dagpress.operators.spread import spread_minimum
+    from dagpress.operators.traversal import condense_history, expand
+
+    listed = masked.select("node_id").distinct().withColumn("value", F.lit(1))
+    start = origins.join(listed, "node_id", "left").select(F.col("node_id").alias("node"), F.coalesce("value", F.lit(0)).alias("value"))
+    condensed, members = condense_history(adj, origins)
+    labels = spread_minimum(condensed, start).withColumnRenamed("node", "node_id")
+    return expand(labels.where(F.col("value") == 1), members).select("node_id")

@@ -9,6 +9,7 @@ frontier.  Loops stop on convergence; none caps its result.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagpress.functions.ids import id_type
+from dagpress.operators.spread import condense, spread_minimum
 from dagpress.session import ROWS_PER_PARTITION, checkpoint_dir, durable
 
 
@@ -89,9 +91,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def reachable(adj: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Distinct ``node_id`` reachable from ``seeds`` (seeds included) by
-    following ``adj`` forward any number of times.
+def _search(adj: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Distinct ``node_id`` reachable from ``seeds``, seeds included.
 
     Frontier search: each round joins only the newly reached nodes with the
     adjacency, and the visited set is kept as a union of checkpointed rounds,
@@ -122,6 +123,37 @@ def reachable(adj: DataFrame, seeds: DataFrame) -> DataFrame:
         frontier = new
 
 
+def condense_history(adj: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``adj`` with revisions merged into the only node that leads to them, and which
+    went where (see :func:`dagpress.operators.spread.condense`).  Links between other
+    objects are neither changed nor shuffled."""
+    is_revision = lambda node: id_type(node) == "rev"
+    history = is_revision(F.col("src")) | is_revision(F.col("dst"))
+    links, members = condense(adj.where(history), seeds, is_revision)
+    if members is None:
+        return adj, None
+    links = pinned_checkpoint(links, "src", partitions=width(adj))
+    return _pin(_union([adj.where(~history), links]), [])[0], members
+
+
+def expand(found: DataFrame, members: DataFrame | None, node: str = "node_id") -> DataFrame:
+    """``found`` and a like row for each node merged into one of its nodes."""
+    if members is None:
+        return found
+    inner = found.join(members.select("node", F.col("head").alias(node)), node)
+    return found.unionByName(inner.drop(node).withColumnRenamed("node", node))
+
+
+def reachable(adj: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Distinct ``node_id`` reachable from ``seeds`` (seeds included) by
+    following ``adj`` forward any number of times.
+
+    Commit chains are merged first, so rounds follow the depth of trees and the
+    history that several branches share, not the number of commits."""
+    condensed, members = condense_history(adj, seeds)
+    return expand(_search(condensed, seeds), members)
+
+
 def referrers(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Distinct ``(referent, referrer)`` for each listed id with an edge to it."""
     pairs = edges.select(F.col("dst").alias("referent"), F.col("src").alias("referrer"))
@@ -342,9 +374,12 @@ def shared_history(edges: DataFrame, origin_snapshots: DataFrame) -> DataFrame:
     return per_origin.join(clusters, "component").select("origin", "cluster", "size")
 
 
-def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
+def reachable_per_root(
+    adj: DataFrame, roots: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+) -> DataFrame:
     """Distinct ``(root, node_id)`` for every node reachable from each root
-    (the root included), by a frontier search over pairs."""
+    (the root included), by a frontier search over pairs.  The search goes on
+    only from the pairs that ``keep`` leaves."""
     n = width(adj)
     start = pinned_checkpoint(
         roots.select("root", F.col("root").alias("node_id")),
@@ -360,6 +395,7 @@ def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
             .join(adj, frontier["node_id"] == adj["src"])
             .select("root", F.col("dst").alias("node_id"))
             .distinct()
+            .transform(keep)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         new, rows = _pin(
@@ -370,3 +406,49 @@ def reachable_per_root(adj: DataFrame, roots: DataFrame) -> DataFrame:
             return _union(found)
         found.append(new)
         frontier = new
+
+
+def totals_per_root(edges: DataFrame, roots: DataFrame, values: DataFrame) -> DataFrame:
+    """``root`` with the sums of the columns of ``values`` over the distinct nodes that each
+    root (column ``root``) leads to, itself included.  Roots without such nodes are left out.
+
+    Nodes that only one other node leads to are merged into it, with their values, before
+    the search.  What one root alone leads to becomes a single node, so pairs are formed
+    only for the parts of the graph that roots share, and never of a root and each node."""
+    sums = [c for c in values.columns if c != "node_id"]
+    links, members = condense(edges, roots.select(F.col("root").alias("node_id")))
+    if members is not None:
+        home = F.coalesce("head", "node_id").alias("node_id")
+        values = values.join(members.withColumnRenamed("node", "node_id"), "node_id", "left").select(home, *sums)
+    values = values.groupBy("node_id").agg(*(F.sum(c).alias(c) for c in sums))
+    reached = reachable_per_root(adjacency(links), roots)
+    return reached.join(values, "node_id").groupBy("root").agg(*(F.sum(c).alias(c) for c in sums))
+
+
+def ancestors_among(parents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (new, old) where ``new`` leads to ``old`` through ``parents``
+    (src, dst), any number of steps.
+
+    All pairs are answered together, on a history condensed around their revisions.  A search
+    leaves out revisions with a smaller height than the lowest one it looks for."""
+    pairs = pairs.select("new", "old").distinct().transform(durable)
+    ends = pairs.select(F.col("new").alias("node_id")).unionByName(pairs.select(F.col("old").alias("node_id")))
+    adj = adjacency(condense(parents, ends)[0])
+    upward = adjacency(adj, src="dst", dst="src")
+    first = upward.select(F.col("src").alias("node"), F.lit(0).cast("bigint").alias("value")).distinct()
+    heights = spread_minimum(upward, first, lambda value: value - 1).select(
+        F.col("node").alias("node_id"), (-F.col("value")).alias("height")
+    ).transform(durable)
+    lowest = (
+        pairs.join(heights.withColumnRenamed("node_id", "old"), "old")
+        .groupBy(F.col("new").alias("root"))
+        .agg(F.min("height").alias("lowest"))
+        .transform(durable)
+    )
+
+    def worthwhile(found: DataFrame) -> DataFrame:
+        known = found.join(heights, "node_id").join(lowest, "root")
+        return known.where(F.col("height") >= F.col("lowest")).select("root", "node_id")
+
+    reached = reachable_per_root(adj, lowest.select("root"), worthwhile)
+    return pairs.join(reached.select(F.col("root").alias("new"), F.col("node_id").alias("old")), ["new", "old"], "left_semi")

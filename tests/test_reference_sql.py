@@ -10,7 +10,7 @@ import os
 import pytest
 
 from dagpress.functions.text import display_utf8
-from dagpress.plans import cleaning, datasets, graph, reports, subset, tables, traversal
+from dagpress.plans import cleaning, datasets, graph, history, reports, subset, tables, traversal
 from dagpress.streaming import jobs as streaming
 from tests.oracle import assert_same
 
@@ -43,6 +43,10 @@ JOBS = [
         "reachable_from_origins", "referrers_of_objects", "revision_generation_numbers",
         "origin_content_counts",
     ]),
+    (history, [
+        "revision_file_changes", "earliest_revision_per_file", "takedown_closure", "branch_updates",
+        "origin_history_size", "directory_size_distribution",
+    ]),
     (subset, ["generate_subdataset", "origin_subdataset"]),
     (streaming, ["stream_visit_status_counts", "stream_latest_visit_status"]),
     (datasets, ["export_graph_dataset", "read_dataset", "register_dataset"]),
