@@ -129,7 +129,7 @@ def content_table(contents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def attach_content_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:
+def attach_content_data(contents: DataFrame, blobs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Content rows with ``data`` from the blob store, by sha1; a content with
     no stored blob keeps null data and blobs matching no content are ignored.
     Both sides are large, so this is a shuffle join keyed on sha1."""
@@ -142,6 +142,7 @@ def attach_content_data(contents: DataFrame, blobs: DataFrame) -> DataFrame:
         "length",
         "status",
         F.col("_data").alias("data"),
+        *carry,
     )
 
 

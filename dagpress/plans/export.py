@@ -25,10 +25,11 @@ from dagpress.operators import graph as G
 from dagpress.operators import privacy as Pr
 from dagpress.operators.branches import remove_pull_requests, snapshot_edges
 from dagpress.operators.mask import apply_mask, mask_ids
-from dagpress.operators.tables import TABLE_BUILDERS, branch_rows
+from dagpress.operators.tables import TABLE_BUILDERS, attach_content_data, branch_rows
 from dagpress.plans.archive import Archive
-from dagpress.schemas import TABLE_SCHEMAS, TYPE_TABLES
+from dagpress.schemas import TABLE_SCHEMAS, TOPIC_LOGS, TYPE_TABLES
 from dagpress.session import path_exists, scratch_path, use_utc, write_marker
+from dagpress.sinks.capped import check_caps, shard_objects
 from dagpress.sinks.orc import read_table, table_path, write_table
 from dagpress.sinks.people import write_people as write_people_table
 from dagpress.sources import journal as J
@@ -42,6 +43,8 @@ LARGEST_FIRST = [
     "directory", "content", "revision", "origin_visit_status", "snapshot", "origin_visit",
     "release", "origin", "skipped_content",
 ]
+# An export of what arrived since the last run starts a little before its end.
+SINCE_LAST_RUN_MARGIN = 0.95
 GRAPH_OUTPUTS = ("nodes", "edges")
 TYPES_WITH_REJECTS = ("origin_visit_status", "release", "snapshot")
 
@@ -158,6 +161,10 @@ def export_dataset(
     exporters: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] | None = None,
     parallel_types: int = 4,
     rejects_root: str | None = None,
+    committed: DataFrame | None = None,
+    margin: float | None = None,
+    file_data: bool = False,
+    max_rows: dict[str, int] | None = None,
 ) -> dict:
     """Export the journal under ``data_dir`` to ``root``; returns the manifest.
 
@@ -167,10 +174,18 @@ def export_dataset(
     there with their reason, apart from the public root.  ``drop_pull_requests``
     leaves pull and merge requests out of the branch table and the graph.
 
+    ``committed`` (topic, log_partition, committed) limits the export to what arrived since
+    those offsets, of which ``margin`` is kept: 1 starts there, 0.9 a tenth earlier, 0 at the
+    first message.  ``file_data`` fills in the bytes of contents from the blob store.
+    ``max_rows`` caps the rows per file of main tables; the rows of their relation tables lie
+    in folders of the same names, each with only the rows of that file's objects.
+
     Raises ValueError if ``root`` holds an export with other options."""
     use_utc(spark)
     chosen = J.check_types(types)
     fmts = check_formats(formats)
+    caps = max_rows or {}
+    check_caps(caps)
     started = dt.datetime.now(dt.timezone.utc)
 
     journal = J.Journal(spark, data_dir)
@@ -185,12 +200,16 @@ def export_dataset(
         "drop_pull_requests": drop_pull_requests,
         "exporters": {name: sorted(handlers) for name, handlers in handlers_of.items()},
         "rejects_root": rejects_root,
+        "since_committed": committed is not None,
+        "margin": margin,
+        "file_data": file_data,
+        "max_rows": caps,
     }
     cut_rows = _settle_plan(
         spark,
         root,
         options,
-        lambda: J.plan_cut(J.all_messages(journal, chosen)).select("topic", "log_partition", "lo", "hi").collect(),
+        lambda: J.plan_cut(J.all_messages(journal, chosen), committed, margin).select("topic", "log_partition", "lo", "hi").collect(),
     )
     cut = spark.createDataFrame(cut_rows, "topic string, log_partition int, lo bigint, hi bigint")
     archive = Archive(
@@ -203,13 +222,22 @@ def export_dataset(
             return None
         objects = archive.objects(topic)
         if "orc" in fmts:
+            cap = caps.get(TYPE_TABLES[topic][0])
+            source = shard_objects(objects, cap) if cap else objects
+            shard = ("shard",) if cap else ()
             for table in TYPE_TABLES[topic]:
                 _, build = TABLE_BUILDERS[table]
                 if drop_pull_requests and table == "snapshot_branch":
-                    rows = branch_rows(remove_pull_requests(archive.resolved_branches()))
+                    branches = remove_pull_requests(archive.resolved_branches())
+                    if cap:
+                        place = ["log_partition", "log_offset"]
+                        branches = branches.join(source.select(*place, "shard"), place)
+                    rows = branch_rows(branches, shard)
+                elif file_data and table == "content":
+                    rows = attach_content_data(source, journal.table("blob_store"), shard)
                 else:
-                    rows = build(objects)
-                write_table(rows, root, table)
+                    rows = build(source, shard)
+                write_table(rows, root, table, shard="shard" if cap else None)
         if "edges" in fmts:
             nodes, edges = _topic_graph(archive, topic, drop_pull_requests)
             if nodes is None:
@@ -258,6 +286,7 @@ def export_dataset(
             dict(zip(("topic", "log_partition", "lo", "hi"), row)) for row in cut_rows
         ],
         "privileged": privileged,
+        "options": options,
         "tool": {"name": "dagpress", "version": dagpress.__version__},
     }
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(
@@ -299,7 +328,17 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
 # shadowed by its kept, unmasked-by-the-list messages, and the table and graph
 # SQL of the other jobs is evaluated over them.
 
-def _masked_counts_sql(label: str, with_graph: bool) -> str:
+def _since_committed(log: str, topic: str, margin: float) -> str:
+    """Messages of a log from its committed offsets on, less the margin."""
+    return f"""(SELECT m.* FROM main.{log} m JOIN (
+      SELECT a.log_partition,
+             floor({margin}::DOUBLE * greatest(min(a.log_offset), coalesce(max(c.committed), 0))) AS lo
+      FROM main.{log} a LEFT JOIN main.committed_offsets c
+        ON c.topic = '{topic}' AND c.log_partition = a.log_partition
+      GROUP BY a.log_partition) p ON p.log_partition = m.log_partition AND m.log_offset >= p.lo)"""
+
+
+def _masked_counts_sql(label: str, with_graph: bool, margin: float | None = None, pull_requests: bool = True) -> str:
     from dagpress.plans import graph as graph_sql
     from dagpress.plans import tables as table_sql
 
@@ -315,9 +354,11 @@ def _masked_counts_sql(label: str, with_graph: bool) -> str:
         "content_log": "'swh:1:cnt:' || lower(hex(sha1_git))",
         "skipped_content_log": "'swh:1:cnt:' || lower(hex(sha1_git))",
     }
+    topics = {log: topic for topic, log in TOPIC_LOGS.items()}
+    source = lambda log: f"main.{log}" if margin is None else _since_committed(log, topics[log], margin)
     shadows = ",\n".join(
         f"{log} AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY log_partition, msg_key ORDER BY log_offset) AS _rn FROM main.{log}) "
+        f"(PARTITION BY log_partition, msg_key ORDER BY log_offset) AS _rn FROM {source(log)}) "
         f"WHERE _rn = 1 AND ({expr} IS NULL OR {expr} NOT IN {mask}))"
         for log, expr in ids.items()
     )
@@ -327,7 +368,15 @@ def _masked_counts_sql(label: str, with_graph: bool) -> str:
     ]
     ctes = shadows
     if with_graph:
-        ctes += ",\n" + graph_sql.EDGES_SQL
+        edges = graph_sql.EDGES_SQL
+        if not pull_requests:
+            request = """coalesce(starts_with(hex(final_name), hex('refs/'::BLOB))
+              AND NOT starts_with(hex(final_name), hex('refs/heads'::BLOB))
+              AND NOT starts_with(hex(final_name), hex('refs/tags'::BLOB)), false)"""
+            edges = edges.replace("FROM resolved", f"FROM (SELECT * FROM resolved WHERE NOT {request})")
+            branches = f"SELECT * FROM resolved WHERE target_type IS NOT NULL AND NOT {request}"
+            parts = [p if "'snapshot_branch'" not in p else f"SELECT 'snapshot_branch', count(*) FROM ({branches})" for p in parts]
+        ctes += ",\n" + edges
         parts += [
             "SELECT 'nodes', count(*) FROM node_set",
             "SELECT 'edges', count(*) FROM edges",
@@ -336,5 +385,15 @@ def _masked_counts_sql(label: str, with_graph: bool) -> str:
 
 
 EXPORT_GRAPH_DATASET_SQL = _masked_counts_sql("output", True)
+EXPORT_SINCE_LAST_RUN_SQL = f"""
+SELECT output, row_count, CASE WHEN output = 'content' THEN (
+  WITH kept_contents AS (
+    SELECT * FROM {_since_committed("content_log", "content", SINCE_LAST_RUN_MARGIN)}
+    QUALIFY row_number() OVER (PARTITION BY log_partition, msg_key ORDER BY log_offset) = 1)
+  SELECT coalesce(sum(octet_length(b.data)), 0) FROM kept_contents c JOIN main.blob_store b ON b.sha1 = c.sha1
+  WHERE c.sha1_git IS NULL OR 'swh:1:cnt:' || lower(hex(c.sha1_git)) NOT IN (
+    SELECT object_id FROM main.id_lists WHERE list_name = 'mask' AND object_id IS NOT NULL)
+)::BIGINT END AS data_bytes
+FROM ({_masked_counts_sql("output", True, SINCE_LAST_RUN_MARGIN, pull_requests=False)})"""
 READ_DATASET_SQL = _masked_counts_sql("table_name", False)
 REGISTER_DATASET_SQL = READ_DATASET_SQL

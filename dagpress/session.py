@@ -84,13 +84,17 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file on the cluster file system."""
+    """Create a small marker file on the cluster file system.  It gets its name only once
+    it is whole, so a crash never leaves half of it."""
     fs, jpath = _hadoop_path(spark, path)
-    stream = fs.create(jpath, True)
+    _, draft = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(draft, jpath):
+        raise RuntimeError(f"{path} exists already")
 
 
 # Rows per partition once a result's size is known (narrow id tables).

@@ -16,7 +16,9 @@ from dagpress.plans.archive import Archive
 from dagpress.plans.export import export_dataset, output_counts
 from dagpress.plans.graph import published_tables
 from dagpress.schemas import TABLE_SCHEMAS
+from dagpress.sinks.orc import read_table
 from dagpress.sources.dataset import read_dataset, register_dataset
+from dagpress.sources.journal import read_table as read_log
 
 
 def test_export_counts_rerun_and_registration(spark, data_root, scratch_dir):
@@ -225,3 +227,31 @@ def test_pull_requests_leave_table_and_graph_and_children_follow_aliases(spark,
 def test_valid_directories_without_their_entries(spark, data_root):
     archive = Archive(spark, os.path.join(data_root, "odd"))
     assert archive.valid_directories(["id"]).count() == archive.valid_directories().count()
+
+
+def test_export_of_what_arrived_since_the_last_run(spark, data_root, scratch_dir):
+    data_dir, root = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "out")
+    committed = read_log(spark, data_dir, "committed_offsets")
+    options = {"types": ["revision", "content"], "formats": ("orc",), "committed": committed, "file_data": True}
+    manifest = export_dataset(spark, data_dir, root, margin=0.5, max_rows={"revision": 40, "content": 30}, **options)
+    starts = {(r.topic, r.log_partition): r.committed for r in committed.collect()}
+    assert any(o["lo"] == starts.get((o["topic"], o["log_partition"]), 0) // 2 > 0 for o in manifest["offsets"])
+    assert manifest["options"]["max_rows"] == {"revision": 40, "content": 30}
+
+    shards = lambda table: {r.shard: r for r in spark.read.orc(f"{root}/orc/{table}").groupBy("shard").agg(
+        F.count("*").alias("n"), F.collect_set("id").alias("ids")).collect()}
+    revisions = shards("revision")
+    assert len(revisions) > 1 and max(r.n for r in revisions.values()) <= 40
+    for shard, row in shards("revision_history").items():
+        assert set(row.ids) <= set(revisions[shard].ids)
+    # Every stored blob of a published content is filled in, and nothing else.
+    blobs = {bytes(r.sha1).hex(): bytes(r.data) for r in read_log(spark, data_dir, "blob_store").collect()}
+    contents = read_table(spark, root, "content").collect()
+    assert contents and all((None if r.data is None else bytes(r.data)) == blobs.get(r.sha1) for r in contents)
+
+    again = export_dataset(spark, data_dir, root, margin=0.5, max_rows={"revision": 40, "content": 30}, **options)
+    assert again["offsets"] == manifest["offsets"] and again["exported_now"] == []
+    with pytest.raises(ValueError, match="other options: margin"):
+        export_dataset(spark, data_dir, root, margin=1.0, max_rows={"revision": 40, "content": 30}, **options)
+    with pytest.raises(ValueError, match="main tables only"):
+        export_dataset(spark, data_dir, f"{root}-2", max_rows={"revision_history": 5})

@@ -49,7 +49,7 @@ JOBS = [
     ]),
     (subset, ["generate_subdataset", "origin_subdataset"]),
     (streaming, ["stream_visit_status_counts", "stream_latest_visit_status"]),
-    (datasets, ["export_graph_dataset", "read_dataset", "register_dataset"]),
+    (datasets, ["export_graph_dataset", "export_since_last_run", "read_dataset", "register_dataset"]),
 ]
 
 CASES = [(m, name) for m, names in JOBS for name in names]
