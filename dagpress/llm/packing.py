@@ -117,5 +117,6 @@ def pack(
         close()
         if rows:
             yield out()
+        tokens.forget()
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(packed, _PIECES)

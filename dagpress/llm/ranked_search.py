@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagpress.llm.phrase_index import words_of
-from dagpress.llm.tokens import arrow_schema, by_bytes
+from dagpress.llm.tokens import arrow_schema, by_bytes, return_memory
 from dagpress.operators.joins import bounded_broadcast
 
 BLOCK_DOCS = 1024
@@ -109,6 +109,8 @@ def write_signatures(docs: DataFrame, path: str, doc_id: str = "doc_id", text: s
                     yield from blocks(ids, texts)
                     ids, texts, size = [], [], 0
         yield from blocks(ids, texts)
+        del ids, texts
+        return_memory()
 
     docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(run, _INDEX).write.parquet(path)
 
@@ -278,6 +280,8 @@ def search(
                         [pa.array([item] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)],
                         names=["item", "doc_id", "score"],
                     )
+        known.clear()
+        return_memory()
 
     found = (
         index.select("*", each_pack)

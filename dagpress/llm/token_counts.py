@@ -50,6 +50,7 @@ def token_count(vocabulary: str, text, piece_chars: int = 200_000, batch_chars:
                 for i, ids in zip(owners[start:end], tokens.encode(parts[start:end])):
                     counts[i] += len(ids) // 4
             yield pa.array(counts, pa.int64())
+        tokens.forget()
 
     return count(text)
 

@@ -93,6 +93,7 @@ def write_token_files(
                         doc_ids, data, size = [], [], 0
         if data:
             yield flush()
+        tokens.forget()
 
     (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))

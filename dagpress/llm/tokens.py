@@ -9,12 +9,14 @@ loaded; other vocabularies encode whole texts.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 WORD_BPE = "word_bpe_49k.json"
 MEMO_WORDS = 300_000  # in each of two generations, about 130 MB per worker
@@ -36,6 +38,14 @@ def arrow_schema(ddl: str):
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, which a waiting worker would keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=4)
 def load(path: str) -> Vocabulary:
     """The vocabulary at ``path``, kept for the life of a Python worker."""
@@ -109,6 +119,16 @@ class Vocabulary:
                 ids[at] = self._memo[split[i][at]]
         return list(map(b"".join, found))
 
+    def forget(self, kept: int = 50_000) -> None:
+        """Free what a task used, to be called at its end: its worker waits for other tasks
+        and would hold the memory.  The words learned first, mostly frequent ones, stay, as
+        copies side by side, so that the memory between them becomes free."""
+        words = list(islice(self._memo.items(), kept))
+        self._memo = {word.encode().decode(): bytes(bytearray(ids)) for word, ids in words}
+        self._older = {}
+        del words
+        return_memory()
+
     def _recall(self, new: set[str]) -> None:
         """Fill the memo for ``new`` words: from the older generation, from the same word
         in lower case or without closing punctuation, and else by encoding them."""

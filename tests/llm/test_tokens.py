@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from dagpress.llm import packing, rans, token_counts, token_files
-from dagpress.llm.tokens import vocabulary_path
+from dagpress.llm.tokens import Vocabulary, vocabulary_path
 from tests.llm.rows import documents, frame
 
 
@@ -81,3 +81,17 @@ def test_empty_tables(spark, scratch_dir):
     assert token_files.read_token_files(spark, path).count() == 0
     assert packing.pack(none, vocabulary_path()).count() == 0
     assert token_counts.with_token_counts(none, vocabulary_path()).count() == 0
+
+
+def test_memory_of_a_worker_stays_flat_across_tasks():
+    """Each made-up task reads words that no other task has."""
+    tokens = Vocabulary(vocabulary_path())
+    held = []
+    for task in range(5):
+        for part in range(10):
+            words = (f"{task}w{part}x{i}" for i in range(10_000))
+            tokens.encode([" ".join(words)])
+        tokens.forget()
+        with open("/proc/self/statm") as file:
+            held.append(int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6)
+    assert held[-1] - held[1] < 15
