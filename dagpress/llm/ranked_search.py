@@ -12,6 +12,7 @@ counts stored beside the signatures.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,9 +25,9 @@ from dagpress.llm.phrase_index import words_of
 from dagpress.llm.tokens import arrow_schema, by_bytes, return_memory
 from dagpress.operators.joins import bounded_broadcast
 
-BLOCK_DOCS = 1024
+BLOCK_DOCS = 512
 BLOCK_BYTES = 1 << 25  # of a block's matrix while it is built, a byte per bit
-BITS_PER_KEY = 12  # with three slices per key, about one in 100 absent keys seems present
+BITS_PER_KEY = 8  # at least; with three slices per key, one in 30 to 200 absent keys seems present
 LEVELS = 20  # counts of 2 ** LEVELS and more share a level
 QUERIES_AT_ONCE = 256
 
@@ -89,9 +90,12 @@ def write_signatures(docs: DataFrame, path: str, doc_id: str = "doc_id", text: s
                 found.append((_LAST if i is None else i, numbers, np.fromiter(map(term_hash, count), np.int64, len(count))))
         found.sort(key=lambda doc: len(doc[1]))
         while found:
-            # The last document is the largest; its signature sets the width for its block.
-            width = 2 * BITS_PER_KEY * (len(found[-1][1]) + LEVELS)
-            first = max(0, len(found) - min(BLOCK_DOCS, max(8, BLOCK_BYTES // width)))
+            # The last document is the largest; its signature sets the width for its block, so
+            # documents of less than a quarter of its terms go to another, once eight fill a byte.
+            largest = len(found[-1][1])
+            width = 2 * BITS_PER_KEY * (largest + LEVELS)
+            alike = min(bisect_left(found, largest / 4, key=lambda doc: len(doc[1])), len(found) - 8)
+            first = max(0, alike, len(found) - min(BLOCK_DOCS, max(8, BLOCK_BYTES // width)))
             part, found = found[first:], found[:first]
             sizes = np.array([n.sum() for _, n, _ in part], np.int64)
             block = _block(np.array([i for i, _, _ in part]), sizes, [t for _, _, t in part], [n for _, n, _ in part])
