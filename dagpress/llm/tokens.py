@@ -13,7 +13,7 @@ import ctypes
 import os
 import re
 from functools import lru_cache
-from itertools import islice
+from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -105,19 +105,13 @@ class Vocabulary:
         if not self.by_word:
             return [np.array(ids, "<u4").tobytes() for ids in self._ids([t or "" for t in texts])]
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self._memo.get, words)) for words in split]
-        gaps = [i for i, ids in enumerate(found) if None in ids]
-        new = {w for i in gaps for w, ids in zip(split[i], found[i]) if ids is None}
+        used = set().union(*split)
+        new = set(filterfalse(self._memo.__contains__, used))
         if len(self._memo) + len(new) > MEMO_WORDS:
             self._older, self._memo = self._memo, {}
+            new = used
         self._recall(new)
-        for i in gaps:
-            ids = found[i]
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                ids[at] = self._memo[split[i][at]]
-        return list(map(b"".join, found))
+        return [b"".join(map(self._memo.__getitem__, words)) for words in split]
 
     def forget(self, kept: int = 50_000) -> None:
         """Free what a task used, to be called at its end: its worker waits for other tasks
