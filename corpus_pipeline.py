@@ -29,9 +29,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that earlier documents have; emptied documents go.
 
-    A cut inside a character takes the whole character, as it takes replacement characters."""
+    A cut inside a character takes the whole character.  Replacement characters that a text
+    had before stay.  Null and empty texts go."""
     cut = suffix_dedup.remove_repeats(docs)
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    # What is left of cut characters becomes replacement characters.  Those of the text itself
+    # are written in another way meanwhile, after a mark that is itself escaped.
+    mark, broken = F.lit("\x1a"), F.lit("\uFFFD")
+    own = F.replace(F.replace(F.col("kept").cast("string"), mark, F.lit("\x1a0")), broken, F.lit("\x1a1"))
+    whole = F.replace(F.make_valid_utf8(own), broken, F.lit(""))
+    whole = F.replace(F.replace(whole, F.lit("\x1a1"), broken), F.lit("\x1a0"), mark)
     mended = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(whole)
     return cut.withColumn("text", mended).where("text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
