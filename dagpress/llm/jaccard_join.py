@@ -116,13 +116,15 @@ def similar_documents(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, ``class_id`` and ``n_links``.
+    """One row per row of ``docs``: doc_id, ``class_id``, ``n_links`` and ``class_text``.
 
     Two documents are linked if their sets of ``n`` consecutive words have a Jaccard index of
     ``threshold`` or more; a pair at the threshold is found with probability ``recall``.
     ``n_links`` counts a document's links, copies included, and ``class_id`` is the smallest
-    id among all that links connect.  Null and empty texts, or those of white space only,
-    have no links and are classes of their own.  Repeated rows are copies of each other.
+    id among all that links connect, and ``class_text`` the xxhash64 of the text with that id,
+    which tells apart classes whose ids are null or repeated.  Null and empty texts, or those
+    of white space only, have no links and are classes of their own.  Repeated rows are copies
+    of each other.  Null ids are the largest; a class without another id has a null one.
 
     Texts are told apart by 64-bit hashes.  Comparing a group takes time with the square of
     its different texts, spread over tasks of two blocks each."""
@@ -190,10 +192,13 @@ def similar_documents(
                     break
         return pa.table({"node": node, "n": counts, "peer": node[least]})
 
+    # Each text's row of the smallest id; texts without any id have copies settled first.
+    texts_of = rows_of.where(has_words).select(F.xxhash64("text").alias("node"), "doc_id", "text")
+    unnamed = texts_of.where("doc_id is null").dropDuplicates(["node"])
+    one_each = texts_of.where("doc_id is not null").unionByName(unnamed).withColumnRenamed("node", "own")
     compared = (
-        rows_of.where(has_words)
-        .select(F.xxhash64("text").alias("node"), F.col("doc_id").alias("first_id"), "text")
-        .join(wanted, ["node", "first_id"])
+        one_each
+        .join(wanted, (F.col("own") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "component", "copies", "block", word_hashes(F.col("text"), n).alias("h"), F.explode(pairs).alias("p"))
         .select("node", "component", "copies", "block", "h", "p.low", "p.high")
         .groupBy("component", "low", "high")
@@ -209,10 +214,18 @@ def similar_documents(
         .withColumn("class", F.coalesce("component", "node"))
         .select("node", "copies", "first_id", "class", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    smallest = texts.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    known = texts.join(smallest, "class").select("node", "class_id", "n_links")
+    by_id = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "node")
+    smallest = texts.groupBy("class").agg(F.min(by_id).alias("least"))
+    known = texts.join(smallest, "class").select(
+        "node", F.col("least.first_id").alias("class_id"), "n_links", F.col("least.node").alias("class_text")
+    )
     return (
-        rows_of.select("doc_id", F.when(has_words, F.xxhash64("text")).alias("node"))
+        rows_of.select("doc_id", F.xxhash64("text").alias("own"), F.when(has_words, F.xxhash64("text")).alias("node"))
         .join(known, "node", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "doc_id",
+            F.when(F.col("class_text").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("class_text", "own").alias("class_text"),
+        )
     )

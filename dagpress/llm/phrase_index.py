@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dagpress.llm.columns import unused
 from dagpress.llm.quality_rules import let
 from dagpress.operators.joins import bounded_broadcast
 
@@ -161,31 +162,32 @@ def find_items(
     parts = passages(items, item_id, item_text, window)
     write_index(docs, parts.select(F.explode("words").alias("term")), index_path, doc_id, text)
     index = spark.read.schema("doc long, pos int, term long").parquet(index_path)
+    key, passed, match = (unused(docs, name) for name in ("_doc", "_found", "_match"))
     found = (
         candidates(parts, index)
         .join(bounded_broadcast(parts), "passage")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("item_id", "words", "width", "start")).alias("_found"))
-        .withColumnRenamed("doc", "_doc")
+        .agg(F.collect_list(F.struct("item_id", "words", "width", "start")).alias(passed))
+        .withColumnRenamed("doc", key)
     )
     matched = let(
         words_of(F.col(text)),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.when(F.col("_found").isNotNull(), exact_matches(words, F.col("_found"), window)).alias("m"),
+            F.when(F.col(passed).isNotNull(), exact_matches(words, F.col(passed), window)).alias("m"),
         ),
     )
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     none = lambda kind: F.array().cast(f"array<{kind}>")
     kind = items.schema[item_id].dataType.simpleString()
     return (
-        docs.withColumn("_doc", document_key(doc_id, text))
-        .join(found, "_doc", "left")
-        .withColumn("_m", matched)
+        docs.withColumn(key, document_key(doc_id, text))
+        .join(found, key, "left")
+        .withColumn(match, matched)
         .select(
             *(docs[c] for c in kept),
-            "_m.n_words",
-            F.coalesce("_m.m.hits", none("int")).alias("hits"),
-            F.coalesce("_m.m.items", none(kind)).alias("items"),
+            f"{match}.n_words",
+            F.coalesce(f"{match}.m.hits", none("int")).alias("hits"),
+            F.coalesce(f"{match}.m.items", none(kind)).alias("items"),
         )
     )

@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 REPEAT_WINDOW = 5  # words
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in that was it for is on with as by at be this from or are "
-    "der die das und zu den von mit ist des auf für nicht ein eine im dem sich "
-    "le la les de et un une du en que est pour dans au pas sur plus par avec "
-    "el los las y una por con no para su al lo como más"
-).split()
+# Frequent function words by language.  A text may quote another language, so all count in each.
+STOP_WORDS = {
+    "en": "the of and to in that was it for is on with as by at be this from or are",
+    "de": "der die das und zu den von mit ist des auf für nicht ein eine im dem sich",
+    "fr": "le la les de et un une du en que est pour dans au pas sur plus par avec",
+    "es": "el los las y una por con no para su al lo como más",
+}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep texts whose ``measure`` lies between ``least`` and ``most`` (either may be None)."""
+    """Keep texts whose ``measure`` lies between ``least`` and ``most`` (either may be None).
+    A measure that is null for a text does not apply to it."""
 
     measure: str
     least: float | None = None
@@ -102,14 +103,19 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return of(words)
 
 
-def measures(text: Column) -> Column:
-    """A struct of counts and ratios of a text; a null text has no words and all zeros."""
+def measures(text: Column, language: Column) -> Column:
+    """A struct of counts and ratios of a text; a null text has no words and all zeros.
+
+    ``stop_word_ratio`` is null where no list of stop words exists for ``language``, a code
+    such as ``en`` or ``en-GB``, or where that is null."""
     text = F.coalesce(text, F.lit(""))
+    listed = F.lower(F.split(language, "[-_]")[0]).isin(*STOP_WORDS)
+    known_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     long = lambda c, name: c.cast("long").alias(name)
 
     def counts(words: Column) -> Column:
         joined = F.length(F.array_join(words, ""))
-        stop_words = F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS)))
+        stop_words = F.size(F.filter(words, lambda word: F.lower(word).isin(known_words)))
         return F.struct(
             long(F.size(words), "n_words"),
             long(joined, "word_chars"),
@@ -136,7 +142,7 @@ def measures(text: Column) -> Column:
             found["symbols"].alias("n_symbols"),
             ratio(words["n_repeat_words"], words["n_words"]).alias("repeat_word_ratio"),
             # One is added, so that a short text may do without stop words.
-            ratio(words["n_stop_words"] + 1, words["n_words"] + 1).alias("stop_word_ratio"),
+            F.when(listed, ratio(words["n_stop_words"] + 1, words["n_words"] + 1)).alias("stop_word_ratio"),
             ratio(found["symbols"], words["word_chars"]).alias("symbol_ratio"),
             ratio(lines["n_dup_lines"], lines["n_lines"]).alias("dup_line_ratio"),
             ratio(words["word_chars"], words["n_words"]).alias("mean_word_length"),
@@ -155,20 +161,27 @@ def passes(found: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
     verdict = F.lit(True)
     for rule in rules:
         if rule.least is not None:
-            verdict &= found[rule.measure] >= rule.least
+            verdict &= F.coalesce(found[rule.measure] >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict &= found[rule.measure] <= rule.most
+            verdict &= F.coalesce(found[rule.measure] <= rule.most, F.lit(True))
     return verdict
 
 
 def with_quality(
-    docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, text: str = "text", into: str = "quality"
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = DEFAULT_RULES,
+    text: str = "text",
+    into: str = "quality",
+    language: str = "lang",
 ) -> DataFrame:
     """``docs`` with struct ``into``: all measures and ``kept``, the rules' verdict.
 
-    All rows stay, repeats included; an existing column ``into`` is replaced."""
+    Stop words are judged only in languages that have a list; without a column ``language``
+    they are not judged.  All rows stay, repeats included; an existing column ``into`` is
+    replaced."""
+    spoken = F.col(language) if language in docs.columns else F.lit(None).cast("string")
     judged = let(
-        measures(F.col(text)),
+        measures(F.col(text), spoken),
         lambda found: F.struct(found.alias("measures"), passes(found, rules).alias("kept")),
     )
     return docs.withColumn(into, judged)

@@ -87,7 +87,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of near-duplicates of every document: five words, similarity 0.8."""
-    return jaccard_join.similar_documents(documents(spark, data_dir))
+    return jaccard_join.similar_documents(documents(spark, data_dir)).drop("class_text")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
+from dagpress.llm.columns import unused
 from dagpress.llm.tokens import arrow_schema, by_bytes
 from dagpress.session import durable
 
@@ -349,9 +350,8 @@ def remove_repeats(
         .transform(durable, rows_per_partition=10_000)
     )
     _release(spark)
-    known = first.join(spans, "node", "left").select(
-        F.col("node").alias("_node"), F.col("id").alias("_first"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
-    )
+    key, found, parts = (unused(docs, name) for name in ("_node", "_found", "_cut"))
+    known = first.join(spans, "node", "left").select(F.col("node").alias(key), F.struct("id", "starts", "ends").alias(found))
     names = [c for c in docs.columns if c not in ("kept", "n_spans")]
     kind = "kept binary, n_spans long"
     result = arrow_schema(kind)
@@ -371,18 +371,18 @@ def remove_repeats(
             kept.append(data)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], fields=list(result))
 
-    again = rank > F.col("_first")
+    again = rank > F.col(found)["id"]
     everything = lambda value: F.array(value.cast("int"))
     return (
-        docs.withColumn("_node", node)
-        .join(known, "_node", "left")
+        docs.withColumn(key, node)
+        .join(known, key, "left")
         .withColumn(
-            "_cut",
+            parts,
             cut(
                 F.col(text),
-                F.when(again, everything(F.lit(0))).otherwise(F.col("_starts")),
-                F.when(again, everything(F.octet_length(F.col(text)))).otherwise(F.col("_ends")),
+                F.when(again, everything(F.lit(0))).otherwise(F.col(found)["starts"]),
+                F.when(again, everything(F.octet_length(F.col(text)))).otherwise(F.col(found)["ends"]),
             ),
         )
-        .select(*(docs[c] for c in names), "_cut.kept", "_cut.n_spans")
+        .select(*(docs[c] for c in names), f"{parts}.kept", f"{parts}.n_spans")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-SCHEMA = "doc_id long, text string, source string, kept string, hits string, n_tokens string, quality string"
+SCHEMA = "doc_id long, text string, source string, kept string, hits string, n_tokens string, quality string, _first string, _doc string"
 _SYLLABLES = "ka lo mi ren tas vu der éli ön shi bra pol".split()
 
 
@@ -30,4 +30,4 @@ def documents() -> list[tuple[int | None, str | None]]:
 def frame(spark, rows=None):
     """A DataFrame of the rows, with columns whose names clash with those of results."""
     rows = documents() if rows is None else rows
-    return spark.createDataFrame([(i, t, "s", "a", "b", "c", "d") for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "s", "a", "b", "c", "d", "e", "f") for i, t in rows], SCHEMA)

@@ -33,6 +33,19 @@ def test_quality_measures(spark):
     assert by_row(judged, *names) == Counter((i, t, *measure(t)) for i, t in documents())
     kept = {r.doc_id for r in judged if r.kept}
     assert 11 not in kept and 6 not in kept
+    assert quality_rules.with_quality(frame(spark, [])).count() == 0
+
+
+def test_stop_words_are_judged_in_listed_languages_only(spark):
+    polish = "Wczoraj wieczorem poszliśmy razem nad rzekę, gdzie dzieci długo bawiły się przy starym moście. "
+    polish += "Potem wróciliśmy spokojnie przez las, zbierając grzyby, jagody oraz kolorowe liście dla naszej babci. "
+    polish += "Kolację przygotował dziadek, który opowiadał nam stare historie o swoich podróżach przez góry, miasta, wsie. "
+    polish += "Rano obudziło nas słońce, więc szybko zjedliśmy śniadanie, spakowali plecaki, pożegnali wszystkich sąsiadów."
+    rows = [(1, polish, "pl"), (2, polish, "en-GB"), (3, polish, None), (4, "the " + polish, "EN")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda judged: {r.doc_id for r in judged.where("quality.kept").collect()}
+    assert kept(quality_rules.with_quality(docs)) == {1, 3, 4}
+    assert kept(quality_rules.with_quality(docs.drop("lang"))) == {1, 2, 3, 4}
 
 
 def test_phrases(spark, scratch_dir):
@@ -83,6 +96,10 @@ def test_similar_documents(spark):
     classes = {r.doc_id: r.class_id for r in found}
     assert classes[1] == classes[2] == classes[3] == 1 and classes[4] == 4 and classes[7] == 7
     assert jaccard_join.similar_documents(frame(spark, [])).count() == 0
+    unnamed = [(None, rows[0][1]), (None, rows[2][1]), (None, rows[0][1]), (None, prose(7)), (None, None)]
+    found = jaccard_join.similar_documents(frame(spark, unnamed)).collect()
+    assert sorted(r.n_links for r in found) == [0, 0, 2, 2, 2]
+    assert len({r.class_text for r in found}) == 3 and {r.class_id for r in found} == {None}
     bands, size = jaccard_join.choose_bands(0.8)
     assert 1 - (1 - 0.8**size) ** bands >= 0.999
 
