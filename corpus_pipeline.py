@@ -15,15 +15,18 @@ from dagpress.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  Null and empty texts are too short and go."""
     return quality_rules.with_quality(docs).where("quality.kept").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that near-duplicate links connect, the one with the smallest id."""
-    first = jaccard_join.similar_documents(docs).where("doc_id = class_id or doc_id is null")
-    ids = first.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Of documents that near-duplicate links connect, the one with the smallest id.
+
+    Documents without an id are the last choice, and of repeated rows one stays.  Null and
+    empty texts are near-duplicates of none and stay."""
+    classes = jaccard_join.similar_documents(docs).select("class_id", "class_text").distinct()
+    first = (F.xxhash64(docs["text"]) == classes["class_text"]) & docs["doc_id"].eqNullSafe(classes["class_id"])
+    return docs.join(classes, first, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +46,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no ten consecutive words of a benchmark item."""
+    """Documents that repeat no ten consecutive words of a benchmark item.  Null and empty
+    texts repeat none and stay."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = phrase_index.find_items(docs, items, scratch_path(spark, "phrase-index"))
     return found.where(F.size("hits") == 0).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of up to 2048 tokens, one row per piece of a document."""
+    """Sequences of up to 2048 tokens, one row per piece of a document.  Null texts count as
+    empty: they are an end token only."""
     return packing.pack(docs, vocabulary_path())
 
 
