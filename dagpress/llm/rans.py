@@ -47,11 +47,13 @@ class Coder:
         self.symbols = symbols
         self._slots = slots.astype(np.uint64)
         self._starts = np.cumsum(self._slots) - self._slots
+        self._code_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.uint32)
+        self._code_of[symbols] = np.arange(len(symbols))
         self._of_slot = np.repeat(np.arange(len(symbols), dtype=np.uint32), slots)
 
     def encode(self, ids: np.ndarray) -> dict:
         """A block: its stream, final states, checkpoints and the checksum of its ids."""
-        codes = np.searchsorted(self.symbols, ids)
+        codes = self._code_of[ids]
         share, start = self._slots[codes], self._starts[codes]
         limit = share << np.uint64(63 - PRECISION)
         state = np.full(LANES, _LOW)
@@ -65,8 +67,8 @@ class Coder:
                 words.append((out & _MASK).astype("<u4")[::-1])
                 written += len(out)
                 x = np.where(full, x >> _WORD, x)
-            whole, rest = np.divmod(x, share[row])
-            state[: row.stop - at] = (whole << _SHIFT) + rest + start[row]
+            whole = x // share[row]
+            state[: row.stop - at] = (whole << _SHIFT) + (x - whole * share[row]) + start[row]
             if at and at % CHECKPOINT == 0:
                 saved.append((at, written, state.tobytes()))
         stream = np.concatenate(words)[::-1] if words else np.zeros(0, "<u4")
