@@ -117,6 +117,7 @@ def pack(
         close()
         if rows:
             yield out()
-        tokens.forget()
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(packed, _PIECES)
+    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(
+        lambda batches: load(vocabulary).until_done(packed(batches)), _PIECES
+    )

@@ -36,8 +36,7 @@ def token_count(vocabulary: str, text, piece_chars: int = 200_000, batch_chars:
     batches hold about ``batch_chars`` characters, so a worker's memory depends on
     neither the longest text nor the rows of an Arrow batch."""
 
-    @arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = load(vocabulary)
         for batch in batches:
             owners, parts = [], []
@@ -50,7 +49,10 @@ def token_count(vocabulary: str, text, piece_chars: int = 200_000, batch_chars:
                 for i, ids in zip(owners[start:end], tokens.encode(parts[start:end])):
                     counts[i] += len(ids) // 4
             yield pa.array(counts, pa.int64())
-        tokens.forget()
+
+    @arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from load(vocabulary).until_done(counted(batches))
 
     return count(text)
 

@@ -93,13 +93,12 @@ def write_token_files(
                         doc_ids, data, size = [], [], 0
         if data:
             yield flush()
-        tokens.forget()
 
     (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(shard, _SEGMENTS)
+        .mapInArrow(lambda batches: load(vocabulary).until_done(shard(batches)), _SEGMENTS)
         .write.option("compression", "none")
         .parquet(path)
     )

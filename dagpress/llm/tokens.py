@@ -12,6 +12,7 @@ from __future__ import annotations
 import ctypes
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import filterfalse, islice
 
@@ -64,7 +65,7 @@ class Vocabulary:
             self._ids = self._plain_ids = lambda texts: model.encode(texts, num_threads=1)
         else:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer, normalizers, pre_tokenizers
+            from tokenizers import Tokenizer, pre_tokenizers
 
             model = Tokenizer.from_file(path)
             model.no_truncation()
@@ -73,11 +74,8 @@ class Vocabulary:
                 e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)
             ]
             self._ids = encoder(model)
-            # The same model without the normalising that lower-case words don't need.
-            plain = Tokenizer.from_file(path)
-            plain.no_truncation()
-            plain.no_padding()
-            plain.normalizer = normalizers.Sequence([])
+            # The same model, held once, without the normalising that lower-case words don't need.
+            plain = Tokenizer(model.model)
             plain.pre_tokenizer = pre_tokenizers.Sequence(
                 [
                     pre_tokenizers.WhitespaceSplit(),
@@ -113,15 +111,25 @@ class Vocabulary:
         self._recall(new)
         return [b"".join(map(self._memo.__getitem__, words)) for words in split]
 
+    def until_done(self, results: Iterator) -> Iterator:
+        """Pass on a task's results, then free what it used, its own variables included."""
+        yield from results
+        self.forget()
+
     def forget(self, kept: int = 50_000) -> None:
-        """Free what a task used, to be called at its end: its worker waits for other tasks
-        and would hold the memory.  The words learned first, mostly frequent ones, stay, as
-        copies side by side, so that the memory between them becomes free."""
-        words = list(islice(self._memo.items(), kept))
-        self._memo = {word.encode().decode(): bytes(bytearray(ids)) for word, ids in words}
-        self._older = {}
-        del words
+        """Free all but the most useful words at the end of a task: its worker waits for other tasks
+        and would hold the memory.  The words learned first, mostly frequent ones, stay.  They
+        are joined, and split again once all others are gone, as the interpreter only gives
+        back memory without any live object in it."""
+        words = "\n".join(islice(self._memo, kept))
+        data = b"".join(islice(self._memo.values(), kept))
+        ends = np.cumsum([len(ids) for ids in islice(self._memo.values(), kept)])
+        self._memo, self._older = {}, {}
         return_memory()
+        start = 0
+        for word, end in zip(words.split("\n"), ends.tolist()):
+            self._memo[word] = data[start:end]
+            start = end
 
     def _recall(self, new: set[str]) -> None:
         """Fill the memo for ``new`` words: from the older generation, from the same word
