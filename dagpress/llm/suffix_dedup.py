@@ -32,6 +32,7 @@ LENGTH = 50
 GRAM = 16
 SHALLOW = 16  # bytes sorted by multikey quicksort before tries take over
 SORTED_AT_ONCE = 1_000_000  # strings
+BUCKET_BYTES = 32_000_000  # of text, whose strings meet in one bucket
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 32) - 1)
 
@@ -142,15 +143,21 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values))
 
 
+def _short(hashed: np.ndarray) -> np.ndarray:
+    """Half of each hash, to travel with.  Buckets go by the other half.  Where two anchors of a
+    bucket agree by chance, more strings are compared and none is lost."""
+    return (hashed >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(start, size) of each run of equal keys."""
     starts = np.flatnonzero(starts_of(keys))
     return starts, np.diff(np.append(starts, len(keys)))
 
 
-_ANCHORS = "bucket int, node array<long>, place array<int>, hash array<long>, shared boolean"
+_ANCHORS = "bucket int, node array<long>, place array<int>, hash array<int>, shared boolean"
 _SHARED = "node long, places array<int>"
-_STRETCHES = "bucket int, node array<long>, id array<long>, start array<int>, size array<int>, hash array<long>, data binary"
+_STRETCHES = "bucket int, node array<long>, id array<long>, start array<int>, size array<int>, hash array<int>, length int, data binary"
 _SPANS = "node long, starts array<int>, ends array<int>"
 
 
@@ -187,7 +194,7 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                     sort = np.lexsort((own, bucket))
                     starts, counts = _runs(bucket[sort])
                     at = (place[part] - begins[own])[sort].astype(np.int32)
-                    hashes = hashed[part][sort].astype(np.int64) if not known else np.zeros(0, np.int64)
+                    hashes = _short(hashed[part][sort]) if not known else np.zeros(0, np.int32)
                     columns = [
                         pa.array(bucket[sort][starts]),
                         _lists(nodes[run][own][sort], counts),
@@ -227,6 +234,7 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     schema = arrow_schema(_STRETCHES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packing = pa.Codec("zstd", 1)
         for batch in batches:
             nodes, ids = batch["node"].to_numpy(), batch["id"].to_numpy()
             for run, data, sizes, begins in _texts(batch, "text"):
@@ -264,8 +272,9 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                     _lists(own_id[sort], counts),
                     _lists((first - begins[owner])[sort].astype(np.int32), counts),
                     _lists(np.where(whole, -size, size)[sort].astype(np.int32), counts),
-                    _lists(hashed[sort].astype(np.int64), counts),
-                    pa.array([text[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary()),
+                    _lists(_short(hashed[sort]), counts),
+                    pa.array(np.diff(cuts)),
+                    pa.array([packing.compress(text[a:b], asbytes=True) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -274,7 +283,8 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
             for c in ("node", "id", "start", "size", "hash")
         )
-        data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
+        unpack = lambda packed, length: pa.decompress(packed, length, "zstd", asbytes=True)
+        data = np.frombuffer(b"".join(map(unpack, table["data"].to_pylist(), table["length"].to_pylist())), np.uint8)
         whole = size < 0
         found = [(node[whole], start[whole], start[whole] - size[whole])]
         node, ids, start, size, hashed = (x[~whole] for x in (node, ids, start, size, hashed))
@@ -327,9 +337,12 @@ def remove_repeats(
     smaller id; this is judged on the texts as given, and strings never cross documents.  Of
     equal texts all but those with the smallest id go as a whole.  Null texts count as empty,
     null ids as the largest.  Every row stays, repeats included; columns of these two names
-    are replaced."""
+    are replaced.  ``buckets`` parts of the strings are sorted one by one; by default their
+    number follows the size of the texts."""
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        size = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     node, rank = F.xxhash64(F.col(text)), F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     rows = docs.where(F.octet_length(F.col(text)) >= length).select(
         node.alias("node"), rank.alias("id"), F.col(text).alias("text")
