@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagpress.llm.tokens import arrow_schema, by_bytes, load
+from dagpress.llm.tokens import arrow_schema, load, text_runs
 
 TOGETHER = 512  # remainders differenced at once; more cost time and save little padding
 
@@ -98,9 +98,8 @@ def pack(
             return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
         for batch in batches:
-            keys, texts = (column.to_pylist() for column in batch.columns)
-            for first, last in by_bytes(texts):
-                for key, ids in zip(keys[first:last], tokens.encode(texts[first:last])):
+            for keys, texts in text_runs(batch):
+                for key, ids in zip(keys, tokens.encode(texts)):
                     ids += end
                     n = len(ids) // 4
                     whole = n - n % capacity

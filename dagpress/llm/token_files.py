@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dagpress.llm import rans
-from dagpress.llm.tokens import arrow_schema, by_bytes, load
+from dagpress.llm.tokens import arrow_schema, load, text_runs
 
 SEGMENT_TOKENS = 1 << 21
 
@@ -80,9 +80,8 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row | encode_segment(ids)], schema)
 
         for batch in batches:
-            keys, texts = (column.to_pylist() for column in batch.columns)
-            for first, last in by_bytes(texts):
-                for key, ids in zip(keys[first:last], tokens.encode(texts[first:last])):
+            for keys, texts in text_runs(batch):
+                for key, ids in zip(keys, tokens.encode(texts)):
                     doc_ids.append(key)
                     data.append(ids + end)
                     size += len(data[-1]) // 4

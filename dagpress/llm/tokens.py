@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_BPE = "word_bpe_49k.json"
-MEMO_WORDS = 300_000  # in each of two generations, about 130 MB per worker
+MEMO_WORDS = 200_000  # in each of two generations, about 90 MB per worker
 _CLOSING = ".,!?;:"
 _LATIN = re.compile("[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+").fullmatch
 _MARK = "\x01"  # separates words that are encoded together
@@ -174,6 +174,15 @@ class Vocabulary:
                     self._memo[word] = np.array(own, "<u4").tobytes()
 
 
+def text_runs(batch: pa.RecordBatch, rows: int = 500) -> Iterator[tuple[list, list]]:
+    """Keys and texts of a batch of these two columns, a few at a time, so that a worker does
+    not hold the batch a second time as Python objects."""
+    for start in range(0, len(batch), rows):
+        keys, texts = (column.to_pylist() for column in batch.slice(start, rows).columns)
+        for first, last in by_bytes(texts):
+            yield keys[first:last], texts[first:last]
+
+
 def by_bytes(texts: list[str | None], limit: int = 2_000_000):
     """Runs (start, end) of consecutive texts of about ``limit`` characters each."""
     start = size = 0
