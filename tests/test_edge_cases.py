@@ -15,7 +15,14 @@ from dagpress.functions import dates as D
 from dagpress.functions.labels import decode_label, encode_label
 from dagpress.functions.text import display_utf8, file_extension
 from dagpress.operators import graph as G
-from dagpress.operators.branches import remove_pull_requests, resolve_aliases, snapshot_edges
+from dagpress.operators.branches import (
+    FEW_ALIASES,
+    alias_targets,
+    remove_pull_requests,
+    resolve_aliases,
+    snapshot_branches,
+    snapshot_edges,
+)
 from dagpress.operators.directories import directory_entries, drop_invalid_directories
 from dagpress.operators.ordering import rank_in_order
 from dagpress.operators.privacy import FULLNAME_LIMIT, person_table, truncate_person
@@ -97,6 +104,27 @@ def test_alias_chains_cycles_and_dangling(spark):
     assert {e.dst for e in edges} == {"swh:1:rev:" + rev.hex()}
 
 
+def test_branches_are_never_broadcast(spark):
+    rows = [(b"main", h("rev1"), "revision"), (b"HEAD", b"main", "alias")]
+    resolved = resolve_aliases(_branches(spark, rows), ["sid"])
+    assert "Broadcast" not in resolved._jdf.queryExecution().toString()
+
+
+def test_alias_targets_hold_all_that_aliases_need(spark):
+    plain = [(b"b%d" % i, h(f"rev{i}"), "revision") for i in range(2 * FEW_ALIASES)]
+    few = [*plain, (b"HEAD", b"b7", "alias"), (b"next", b"HEAD", "alias"), (b"lost", b"none", "alias"), (b"null", None, None)]
+    many = [*plain, *((b"a%d" % i, b"b%d" % i, "alias") for i in range(FEW_ALIASES + 1))]
+    snapshots = spark.createDataFrame(
+        [(0, 1, b"k1", h("s1"), few), (0, 2, b"k2", h("s2"), many), (0, 3, b"k3", h("s3"), [])],
+        "log_partition int, log_offset bigint, msg_key binary, id binary, "
+        "branches array<struct<name: binary, target: binary, target_type: string>>",
+    )
+    branches, targets, scope = snapshot_branches(snapshots), alias_targets(snapshots), ["log_partition", "log_offset"]
+    assert sorted(bytes(r.name) for r in targets.where("log_offset = 1").collect()) == [b"HEAD", b"b7"]
+    rows = lambda df: sorted(map(str, df.select(sorted(df.columns)).collect()))
+    assert rows(resolve_aliases(branches, scope, targets)) == rows(resolve_aliases(branches, scope))
+
+
 def test_pull_request_removal(spark):
     rev = h("rev1")
     rows = [
