@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dagpress.session import _hadoop_path, list_files
 
-FILE_BYTES = 512 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024  # compressed; the task that writes a file reads several times as much
 
 
 def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dagpress import session
 from dagpress.functions import dates as D
 from dagpress.functions.labels import decode_label, encode_label
 from dagpress.functions.text import display_utf8, file_extension
@@ -27,7 +28,7 @@ from dagpress.operators.directories import directory_entries, drop_invalid_direc
 from dagpress.operators.ordering import rank_in_order
 from dagpress.operators.privacy import FULLNAME_LIMIT, person_table, truncate_person
 from dagpress.operators.subset import cut_tables
-from dagpress.sinks.compact import compact_orc
+from dagpress.sinks.compact import FILE_BYTES, compact_orc, file_count
 from dagpress.sources.journal import keep_first, plan_cut
 
 VDATE = (
@@ -300,3 +301,21 @@ def test_compacted_files_follow_the_size_of_the_table(spark, scratch_dir, monkey
     monkeypatch.setattr(compact.file_count, "__defaults__", (size // 3 + 1,))
     compact_orc(spark, folder, out)
     assert len(list_files(spark, out, ".orc")) == 3 and spark.read.orc(out).distinct().count() == 20_000
+
+
+def test_wide_rows_keep_more_partitions(spark, monkeypatch):
+    wide = spark.range(0, 80, 1, 8).select(F.repeat(F.col("id").cast("string"), 10_000).alias("text")).persist()
+    rows = wide.count()
+    assert session.right_sized(wide, rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 400_000)
+    assert 2 <= session.right_sized(wide, rows).rdd.getNumPartitions() <= 8
+    wide.unpersist()
+
+
+def test_tables_are_compacted_by_size(spark, scratch_dir):
+    """A file, and so the task that writes it, holds a bounded part of the table."""
+    spark.range(0, 100_000, 1, 4).write.orc(f"{scratch_dir}/many")
+    size = sum(os.path.getsize(f"{scratch_dir}/many/{f}") for f in os.listdir(f"{scratch_dir}/many") if f.endswith(".orc"))
+    assert file_count(spark, f"{scratch_dir}/many") == 1
+    assert file_count(spark, f"{scratch_dir}/many", size // 3) >= 3
+    assert FILE_BYTES <= 128 * 1024 * 1024
