@@ -28,6 +28,16 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert toxicity.train(spark.createDataFrame([], "text string, label int")).score("anything") <= 0.5
 
 
+def test_letters_are_learned_from_texts_without_labels(spark):
+    # Texts and labels are made up for the test.
+    labelled = spark.createDataFrame([("some words", 0), ("an idiot", 1)], "text string, label int")
+    texts = spark.createDataFrame([("Zweig zweig zweig zweig, (zweig)",), ("ein Zweig",), (None,)] + [("der Zweig",)] * 40, "text string")
+    letters = toxicity.letter_model(texts)
+    assert letters.trigrams["^^z"] == 3 + 1 + 1 + 1 + 40 and letters.trigrams["ig$"] == 46
+    model = toxicity.train(labelled, letters)
+    assert model.letters.restore("zw31g") == "zweig"
+
+
 def test_language_model(spark, scratch_dir):
     rows = [*documents(), *((i, prose(i, 200)) for i in range(100, 160))]
     docs = frame(spark, rows).selectExpr("*", "doc_id % 4 <> 0 as train")
