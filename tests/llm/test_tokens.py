@@ -9,7 +9,7 @@ import pytest
 
 from dagpress.llm import packing, rans, token_counts, token_files
 from dagpress.llm.tokens import Vocabulary, vocabulary_path
-from tests.llm.rows import documents, frame
+from tests.llm.rows import documents, frame, prose
 
 
 def library_ids(texts, name="word_bpe_49k.json"):
@@ -83,6 +83,25 @@ def test_empty_tables(spark, scratch_dir):
     assert token_counts.with_token_counts(none, vocabulary_path()).count() == 0
 
 
+def test_a_full_memo_forgets_words_and_no_ids(monkeypatch):
+    """Made-up words, more than the memo holds, some of them in every batch."""
+    monkeypatch.setattr("dagpress.llm.tokens.MEMO_WORDS", 60)
+    tokens = Vocabulary(vocabulary_path())
+    seen = []
+    for batch in range(8):
+        texts = [f"The cat's Été, straße### {word}! x\x01y {batch}" for word in prose(batch, 20 + 10 * batch).split()]
+        assert tokens.encode(texts) == [np.array(ids, "<u4").tobytes() for ids in library_ids(texts)]
+        seen.append(len(tokens._words))
+    assert seen[-1] < 60 + 90 and "straße" in tokens._words.to_pylist()
+
+
+def test_lower_case_words_are_encoded_once():
+    tokens = Vocabulary(vocabulary_path())
+    tokens.encode(["unwhreon straße the"])  # made-up words
+    tokens._ids = tokens._plain_ids = None
+    assert len(tokens.encode(["Unwhreon THE\nStraße"])[0]) // 4 == len(library_ids(["unwhreon the straße"])[0])
+
+
 def test_memory_of_a_worker_stays_flat_across_tasks():
     """Each made-up task reads words that no other task has."""
     tokens = Vocabulary(vocabulary_path())
