@@ -126,6 +126,19 @@ def test_repeats_are_removed(spark):
     assert suffix_dedup.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_rows_of_a_bucket_do_not_follow_its_texts():
+    """Made-up texts that all meet in one bucket."""
+    nodes = np.random.default_rng(4).integers(-(1 << 63), (1 << 63) - 1, 5000)
+    packed = suffix_dedup._pack(8, np.repeat(nodes, 2), places=np.arange(10_000))
+    assert packed["part"].to_pylist() == list(range(8))
+    found = {}
+    for node, count, places in zip(*(packed[c].to_pylist() for c in ("node", "count", "places"))):
+        assert count == [2] * len(node)
+        found |= {n: places[2 * i : 2 * i + 2] for i, n in enumerate(node)}
+    assert found == {n: [2 * i, 2 * i + 1] for i, n in enumerate(nodes.tolist())}
+    assert len(suffix_dedup._pack(8, nodes[:0], places=nodes[:0])) == 0
+
+
 def test_strings_sort_deep_and_shallow():
     data = np.random.default_rng(2).integers(97, 99, 600).astype(np.uint8)
     data[100:400] = 97
