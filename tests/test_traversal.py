@@ -7,6 +7,7 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
 
 from dagpress.operators import traversal as Tr
 from dagpress.plans import graph, traversal
@@ -71,6 +72,28 @@ def test_generation_numbers_random_dag(spark):
     assert got == _generations(revs)
 
 
+def test_generation_numbers_of_merged_branches_need_no_relaxation(spark, monkeypatch):
+    """Made-up history: 30 branches merged one after the other, every fifth with a branch of its own."""
+    revs = {b"m0": []}
+    for i in range(30):
+        revs[b"a%d" % i] = [b"m%d" % i]
+        revs[b"b%d" % i] = [b"a%d" % i]
+        if i % 5 == 0:
+            revs[b"c%d" % i] = [b"a%d" % i]
+            revs[b"d%d" % i] = [b"b%d" % i, b"c%d" % i]
+        revs[b"m%d" % (i + 1)] = [b"m%d" % i, b"d%d" % i if i % 5 == 0 else b"b%d" % i]
+    monkeypatch.setattr(Tr, "_relax_longest", lambda *_: pytest.fail("a round for every merge"))
+    df = spark.createDataFrame(list(revs.items()), "id binary, parents array<binary>")
+    assert {bytes(r.id): r.generation for r in Tr.generation_numbers(df).collect()} == _generations(revs)
+
+
+@pytest.mark.parametrize("first", [[b"c"], [b"c", b"root"]])
+def test_generation_numbers_refuse_cycles(spark, first):
+    revs = [(b"root", []), (b"a", first), (b"b", [b"a"]), (b"c", [b"b"])]
+    with pytest.raises(ValueError, match="cycle"):
+        Tr.generation_numbers(spark.createDataFrame(revs, "id binary, parents array<binary>"))
+
+
 def test_shared_history_matches_brute_force(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     _, edges = duckdb_rows(data_dir, f"WITH {graph.EDGES_SQL} SELECT src, dst FROM edges")
