@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -114,3 +115,19 @@ def test_memory_of_a_worker_stays_flat_across_tasks():
         with open("/proc/self/statm") as file:
             held.append(int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6)
     assert held[-1] - held[1] < 15
+
+
+def test_reading_token_files_keeps_no_segments(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "tokens")
+    token_files.write_token_files(spark.createDataFrame([(1, "a b " * 200_000)], "doc_id long, text string"), path, vocabulary_path())
+    segments = spark.read.parquet(path).toArrow().to_batches()
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda self, read, schema: read)
+    read = token_files.read_token_files(spark, path)
+    assert [n for batch in read(iter(segments)) for n in batch["n_tokens"].to_pylist()] == [400_001]
+    tracemalloc.start()
+    try:
+        for _ in range(5):
+            assert sum(len(batch) for batch in read(iter(segments))) == 1
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000  # a segment has 1.6 MB
+    finally:
+        tracemalloc.stop()
