@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from dagpress.operators import graph as graph_operators
 from dagpress.operators import traversal as Tr
 from dagpress.plans import graph, traversal
 from dagpress.plans.sql_snippets import kept
@@ -121,3 +122,31 @@ def test_reachable_per_root(spark):
     roots = spark.createDataFrame([("r1",), ("r2",)], "root string")
     got = sorted((r.root, r.node_id) for r in Tr.reachable_per_root(adj, roots).collect())
     assert got == [("r1", "r1"), ("r1", "x"), ("r1", "y"), ("r2", "r2"), ("r2", "y")]
+
+
+@pytest.fixture()
+def plans(spark, monkeypatch):
+    """The plans of all tables that are persisted or checkpointed."""
+    noted = []
+    frames = type(spark.range(1))
+    for name in ("persist", "checkpoint"):
+        def note(df, *args, _run=getattr(frames, name), **kwargs):
+            noted.append(df._jdf.queryExecution().executedPlan().toString())
+            return _run(df, *args, **kwargs)
+
+        monkeypatch.setattr(frames, name, note)
+    return noted
+
+
+def _small_graph(spark):
+    # Values in a query have a known size, small enough to broadcast.
+    edges = spark.sql(
+        "SELECT * FROM VALUES ('o1', 's1'), ('s1', 'a'), ('a', 'b'), ('b', 'c'), ('o2', 's2'), ('s2', 'b'), ('c', 'x') AS e(src, dst)"
+    )
+    return edges, spark.sql("SELECT * FROM VALUES ('o1'), ('o2'), ('a'), ('b') AS n(node_id)")
+
+
+def test_declared_nodes_are_not_sent_to_the_driver(spark, plans):
+    missing = graph_operators.undeclared(*_small_graph(spark)).persist()
+    assert {(r.node_id, r.edges) for r in missing.collect()} == {("s1", 1), ("s2", 1), ("c", 1), ("x", 1)}
+    assert len(plans) == 1 and "BroadcastExchange" not in plans[0]
