@@ -8,9 +8,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from dagpress.operators import graph as graph_operators
 from dagpress.operators import traversal as Tr
+from dagpress.operators.spread import spread_minimum
 from dagpress.plans import graph, traversal
 from dagpress.plans.sql_snippets import kept
 from tests.brute import reach, shared_history
@@ -150,3 +152,15 @@ def test_declared_nodes_are_not_sent_to_the_driver(spark, plans):
     missing = graph_operators.undeclared(*_small_graph(spark)).persist()
     assert {(r.node_id, r.edges) for r in missing.collect()} == {("s1", 1), ("s2", 1), ("c", 1), ("x", 1)}
     assert len(plans) == 1 and "BroadcastExchange" not in plans[0]
+
+
+def test_searches_send_no_part_of_the_graph_to_the_driver(spark, plans):
+    edges, nodes = _small_graph(spark)
+    values = edges.select(F.col("dst").alias("node_id"), F.lit(1).alias("n")).distinct()
+    roots = nodes.where("node_id like 'o%'").withColumnRenamed("node_id", "root")
+    totals = Tr.totals_per_root(edges, roots, values).persist()
+    assert {(r.root, r.n) for r in totals.collect()} == {("o1", 5), ("o2", 4)}
+    assert Tr.reachable(Tr.adjacency(edges), nodes.where("node_id = 'o1'")).persist().count() == 6
+    labels = spread_minimum(Tr.adjacency(edges), values.select(F.col("node_id").alias("node"), F.col("n").alias("value"))).persist()
+    assert labels.count() == 6
+    assert len(plans) > 20 and not [p for p in plans if "BroadcastExchange" in p]
